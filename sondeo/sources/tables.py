@@ -30,3 +30,13 @@ def shared_dir(spark: SparkSession) -> str:
 def new_output_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared folder."""
     return f"{shared_dir(spark)}/sondeo/{job}/{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Cut a long lineage: write ``df`` once to the checkpoint folder and
+    read it back, so later branches neither recompute it nor depend on the
+    executors that computed it."""
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(shared_dir(spark) + "/checkpoints")
+    return df.checkpoint(eager=True)
