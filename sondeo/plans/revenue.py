@@ -18,7 +18,9 @@ from ..operators import profile as prof
 from ..operators import ranking, stats, timeline
 from ..operators.risk import risk_by_entity
 from ..operators.words import top_words, top_words_by_group
-from ..sources.tables import read_table
+from ..sources.sink import write_json_lines
+from ..sources.tables import new_output_dir, read_table
+from ..streaming import upsert
 
 TABLE = "revenue_records"
 DATE, METRIC = "fecha", "ingresos"
@@ -403,3 +405,19 @@ def executive_recommendation(spark: SparkSession, tables_dir: str) -> DataFrame:
     pair = timeline.last_two_periods(timeline.trend_auto(df, DATE, METRIC), METRIC)
     delta = spark.range(1).join(pair.select((F.col("latest_total") - F.col("previous_total")).alias("delta")), how="left").drop("id")
     return top.crossJoin(k).crossJoin(delta).select("posicion", "producto", METRIC, "total", "mean", "delta").orderBy("posicion")
+
+
+# ---------------------------------------------------------------- outputs
+
+def export_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every revenue line as a JSON-safe JSON line and read them back."""
+    path = new_output_dir(spark, "export_records")
+    write_json_lines(revenue(spark, tables_dir), path)
+    lines = spark.read.text(path)
+    return lines.select(F.get_json_object("value", "$.record_id").cast("long").alias("record_id"), F.col("value").alias("json"))
+
+
+def revenue_current_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the revenue log into a current-state table keyed by record_id."""
+    table_dir = new_output_dir(spark, "revenue_current")
+    return upsert.merge(spark, revenue(spark, tables_dir), table_dir)

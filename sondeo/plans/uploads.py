@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ..functions.text import WS_RUN, clip_text
 from ..operators import cells as cellops
 from ..sources import uploads as up
-from ..sources.tables import new_output_dir, read_table
+from ..sources.tables import materialize, new_output_dir, read_table
 
 DOCUMENT_KINDS = ["txt", "md", "json"]
 
@@ -204,14 +204,14 @@ def analyse_uploads(spark: SparkSession, tables_dir: str, source: DataFrame | No
     dec = up.decode_uploads(raw)
     csv = dec.where(F.col("kind") == "csv")
     csv = csv.join(up.delimiter_per_file(csv.select("file_id", "text")), "file_id")
-    fields = up.csv_fields(csv.select("file_id", "text", "delimiter"))
+    fields = materialize(up.csv_fields(csv.select("file_id", "text", "delimiter")))
     shape = csv.select("file_id").join(_splittable(fields), "file_id", "left").na.fill({"rows": 0, "splits": False})
     cells = up.csv_cells(fields).join(shape.where("splits").select("file_id"), "file_id", "left_semi")
     names = column_names(cells)
     named = cells.join(names.select("file_id", F.col("position").alias("col_no"), F.col("col_no").alias("_i"), "name"), ["file_id", "col_no"])
     named = named.select("file_id", F.col("_i").alias("col_no"), "name", "row_no", "value")
-    cols, typed = cellops.type_columns(named, ["file_id"])
-    profiled = cellops.profile_columns(cols, typed, ["file_id"])
+    cols, typed = cellops.type_columns(materialize(named), ["file_id"])
+    profiled = cellops.profile_columns(cols, materialize(typed), ["file_id"])
     tp = mode_gate(cellops.table_profiles(profiled, shape.select("file_id", "rows"), ["file_id"]))
     tables = csv.select("file_id", "delimiter").join(shape, "file_id").join(tp.drop("rows", "text"), "file_id", "left")
     as_table = F.col("splits") & F.col("mode").isNotNull()
