@@ -54,9 +54,10 @@ def whole_days(start: Column, end: Column) -> Column:
     return F.floor((F.unix_micros(end.cast("timestamp")) - F.unix_micros(start.cast("timestamp"))) / F.lit(86_400_000_000)).cast("long")
 
 
-_ISO = r"^(\d{4})-(\d{1,2})-(\d{1,2})( (\d{1,2}):(\d{2})(:(\d{2}))?)?$"
-_SLASH = r"^(\d{1,2})/(\d{1,2})/(\d{4})$"
-_MON = r"^(\d{1,2})-([A-Za-z]{3})-(\d{4})$"
+_ISO = r"^\d{4}-\d{1,2}-\d{1,2}( \d{1,2}:\d{2}(:\d{2})?)?$"
+_SLASH = r"^\d{1,2}/\d{1,2}/\d{4}$"
+_MONTH_FIRST = r"^(0?[1-9]|1[0-2])/"
+_MON = r"^\d{1,2}-[A-Za-z]{3}-\d{4}$"
 
 
 def parse_mixed_date(col: Column) -> Column:
@@ -64,36 +65,12 @@ def parse_mixed_date(col: Column) -> Column:
     first when a <= 12, else day first) or 'D-Mon-YYYY' with an English month
     abbreviation in any case. Anything else, impossible dates included, is null."""
     s = F.trim(col)
-    iso = F.when(
-        s.rlike(_ISO),
-        F.try_to_timestamp(
-            F.concat_ws(
-                " ",
-                F.concat_ws("-", F.regexp_extract(s, _ISO, 1), F.regexp_extract(s, _ISO, 2), F.regexp_extract(s, _ISO, 3)),
-                F.concat_ws(
-                    ":",
-                    F.coalesce(F.nullif(F.regexp_extract(s, _ISO, 5), F.lit("")), F.lit("0")),
-                    F.coalesce(F.nullif(F.regexp_extract(s, _ISO, 6), F.lit("")), F.lit("0")),
-                    F.coalesce(F.nullif(F.regexp_extract(s, _ISO, 8), F.lit("")), F.lit("0")),
-                ),
-            ),
-            F.lit("yyyy-M-d H:m:s"),
-        ),
-    )
-    a = F.regexp_extract(s, _SLASH, 1).try_cast("int")
-    b = F.regexp_extract(s, _SLASH, 2)
-    y = F.regexp_extract(s, _SLASH, 3)
-    slash = F.when(
-        s.rlike(_SLASH),
-        F.when(a <= 12, F.try_to_timestamp(F.concat_ws("-", y, a.cast("string"), b), F.lit("yyyy-M-d"))).otherwise(
-            F.try_to_timestamp(F.concat_ws("-", y, b, a.cast("string")), F.lit("yyyy-M-d"))
-        ),
-    )
-    mon = F.when(
-        s.rlike(_MON),
-        F.try_to_timestamp(
-            F.concat_ws("-", F.regexp_extract(s, _MON, 1), F.initcap(F.lower(F.regexp_extract(s, _MON, 2))), F.regexp_extract(s, _MON, 3)),
-            F.lit("d-MMM-yyyy"),
-        ),
-    )
-    return F.coalesce(iso, slash, mon).cast("timestamp_ntz")
+
+    def ts(fmt: str, value: Column = s) -> Column:
+        return F.try_to_timestamp(value, F.lit(fmt))
+
+    iso = F.coalesce(ts("yyyy-M-d H:m:s"), ts("yyyy-M-d H:m"), ts("yyyy-M-d"))
+    slash = F.when(s.rlike(_MONTH_FIRST), ts("M/d/yyyy")).otherwise(ts("d/M/yyyy"))
+    mon = ts("d-MMM-yyyy", F.initcap(F.lower(s)))
+    out = F.when(s.rlike(_ISO), iso).when(s.rlike(_SLASH), slash).when(s.rlike(_MON), mon)
+    return out.cast("timestamp_ntz")

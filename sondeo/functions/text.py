@@ -67,6 +67,13 @@ _FOLD_SRC, _FOLD_DST, _FOLD_MULTI = _fold_tables()
 _MULTI_CLASS = "[" + "".join(re.escape(a) for a, _ in _FOLD_MULTI) + "]"
 
 
+def _sql_str(v: str) -> str:
+    return "'" + v.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+_MULTI_MAP_SQL = "map(" + ", ".join(_sql_str(a) + ", " + _sql_str(b) for a, b in _FOLD_MULTI) + ")"
+
+
 def fold_accents(col: Column) -> Column:
     """Compatibility-decompose and drop combining marks (lower-case input).
 
@@ -75,7 +82,7 @@ def fold_accents(col: Column) -> Column:
     character, only on values that contain one.
     """
     single = F.translate(col, _FOLD_SRC, _FOLD_DST)
-    lookup = F.create_map(*[F.lit(x) for kv in _FOLD_MULTI for x in kv])
+    lookup = F.expr(_MULTI_MAP_SQL)
     expanded = F.array_join(F.transform(F.split(single, ""), lambda ch: F.coalesce(lookup[ch], ch)), "")
     return F.when(single.rlike(_MULTI_CLASS), expanded).otherwise(single)
 

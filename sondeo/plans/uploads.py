@@ -200,8 +200,14 @@ def analyse_uploads(spark: SparkSession, tables_dir: str, source: DataFrame | No
 
     ``source`` replaces the uploads table (e.g. one micro-batch of a stream).
     """
+    return analyse_uploads_full(spark, tables_dir, source)[0]
+
+
+def analyse_uploads_full(spark: SparkSession, tables_dir: str, source: DataFrame | None = None
+                         ) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(report, typed cells, column profiles) of every upload."""
     raw = source if source is not None else uploads(spark, tables_dir)
-    dec = up.decode_uploads(raw)
+    dec = materialize(up.decode_uploads(raw))
     csv = dec.where(F.col("kind") == "csv")
     csv = csv.join(up.delimiter_per_file(csv.select("file_id", "text")), "file_id")
     fields = materialize(up.csv_fields(csv.select("file_id", "text", "delimiter")))
@@ -211,14 +217,15 @@ def analyse_uploads(spark: SparkSession, tables_dir: str, source: DataFrame | No
     named = cells.join(names.select("file_id", F.col("position").alias("col_no"), F.col("col_no").alias("_i"), "name"), ["file_id", "col_no"])
     named = named.select("file_id", F.col("_i").alias("col_no"), "name", "row_no", "value")
     cols, typed = cellops.type_columns(materialize(named), ["file_id"])
-    profiled = cellops.profile_columns(cols, materialize(typed), ["file_id"])
+    typed = materialize(typed)
+    profiled = materialize(cellops.profile_columns(cols, typed, ["file_id"]))
     tp = mode_gate(cellops.table_profiles(profiled, shape.select("file_id", "rows"), ["file_id"]))
     tables = csv.select("file_id", "delimiter").join(shape, "file_id").join(tp.drop("rows", "text"), "file_id", "left")
     as_table = F.col("splits") & F.col("mode").isNotNull()
     out = dec.join(tables, "file_id", "left").select(
         "file_id", "kind", "encoding", "text", as_table.alias("_t"), "delimiter", "mode", "rows", "columns_count", "numeric", "dates",
     )
-    return out.select(
+    report = out.select(
         "file_id", "kind", "encoding",
         F.when(F.col("_t"), F.col("delimiter")).alias("delimiter"),
         F.when(F.col("_t"), F.col("mode")).otherwise(F.lit("document")).alias("mode"),
@@ -227,17 +234,18 @@ def analyse_uploads(spark: SparkSession, tables_dir: str, source: DataFrame | No
         F.when(F.col("_t"), F.col("numeric")).otherwise(F.lit(0)).cast("int").alias("numeric_columns"),
         F.when(F.col("_t"), F.col("dates")).otherwise(F.lit(0)).cast("int").alias("date_columns"),
     )
+    return report, typed, profiled
 
 
 def upload_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-file upload analysis; writes each dataset file's typed cells
-    (partitioned by file) and the column and table profiles to the shared
-    folder, then returns the per-file report."""
+    (partitioned by file) and the column profiles to the shared folder, then
+    returns the per-file report."""
     base = new_output_dir(spark, "upload_analysis")
-    _, shape, cols, typed = csv_tables(spark, tables_dir)
-    report = analyse_uploads(spark, tables_dir)
-    datasets = report.where(F.col("mode") == "dataset").select("file_id")
-    typed.join(datasets, "file_id", "left_semi").write.partitionBy("file_id").parquet(f"{base}/typed")
-    cols.write.parquet(f"{base}/column_profiles")
+    report, typed, profiled = analyse_uploads_full(spark, tables_dir)
     report.write.parquet(f"{base}/report")
-    return spark.read.parquet(f"{base}/report")
+    saved = spark.read.parquet(f"{base}/report")
+    datasets = saved.where(F.col("mode") == "dataset").select("file_id")
+    typed.join(datasets, "file_id", "left_semi").write.partitionBy("file_id").parquet(f"{base}/typed")
+    profiled.write.parquet(f"{base}/column_profiles")
+    return saved

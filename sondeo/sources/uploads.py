@@ -79,15 +79,22 @@ def delimiter_per_file(texts: DataFrame, sample_lines: int = 20, agreement: floa
         "file_id", F.when(pick.isNotNull(), F.element_at(names, (pick + 1).cast("int"))).alias("delimiter"))
 
 
-def _field_pattern(delimiter: str | None) -> str:
+def _token_pattern(delimiter: str | None) -> str:
+    """One CSV field with its terminator: a quoted field (doubled quotes
+    inside) or an unquoted one, then the delimiter or a line break.  Loops
+    are unrolled and possessive so long fields cost linear time."""
     if delimiter is None:
-        return '(?:"((?:[^"]|"")*)"|((?:[^"\\r\\n]|\\r(?!\\n))*))(\\r?\\n)'
-    d = "\\t" if delimiter == "\t" else "\\" + delimiter if delimiter in "|" else delimiter
-    return '(?:"((?:[^"]|"")*)"|((?:[^"' + d + '\\r\\n]|\\r(?!\\n))*))(' + d + "|\\r?\\n)"
+        d_class, d_alt = "", ""
+    else:
+        esc = "\\t" if delimiter == "\t" else "\\" + delimiter if delimiter == "|" else delimiter
+        d_class, d_alt = esc, esc + "|"
+    quoted = '"[^"]*+(?:""[^"]*+)*+"'
+    bare = '[^"' + d_class + '\\r\\n]*+(?:\\r(?!\\n)[^"' + d_class + '\\r\\n]*+)*+'
+    return "(?:" + quoted + "|" + bare + ")(?:" + d_alt + "\\r?\\n)"
 
 
-FIELD_PATTERNS = {d: _field_pattern(d) for d in DELIMITERS}
-NO_DELIMITER_PATTERN = _field_pattern(None)
+TOKEN_PATTERNS = {d: _token_pattern(d) for d in DELIMITERS}
+NO_DELIMITER_PATTERN = _token_pattern(None)
 
 
 def csv_fields(decoded: DataFrame) -> DataFrame:
@@ -95,27 +102,23 @@ def csv_fields(decoded: DataFrame) -> DataFrame:
     col_no (1-based) and value (quotes removed, '""' as '"', '' for empty).
 
     ``decoded`` has file_id, text and delimiter (null: one field per line).
-    The tokenising pattern is chosen per file as a column, so one regular
-    expression pass per capture group splits every file.
+    One regular-expression pass per file cuts the text into field tokens
+    (field + terminator, the pattern chosen per file as a column); the
+    tokens are then exploded and decoded with plain string functions.
     """
     text = F.when(F.col("text").rlike("\\n$"), F.col("text")).otherwise(F.concat(F.col("text"), F.lit("\n")))
-    patterns = F.create_map(*[F.lit(x) for kv in FIELD_PATTERNS.items() for x in kv])
+    patterns = F.create_map(*[F.lit(x) for kv in TOKEN_PATTERNS.items() for x in kv])
     pattern = F.coalesce(patterns[F.col("delimiter")], F.lit(NO_DELIMITER_PATTERN))
-    prepared = decoded.select("file_id", text.alias("_t"), pattern.alias("_p"))
-    tokens = prepared.select(
-        "file_id",
-        F.arrays_zip(
-            F.regexp_extract_all("_t", "_p", 1).alias("q"), F.regexp_extract_all("_t", "_p", 2).alias("u"),
-            F.regexp_extract_all("_t", "_p", 3).alias("t"),
-        ).alias("tok"),
-    )
-    fields = tokens.select("file_id", F.posexplode("tok").alias("pos", "f")).select(
-        "file_id", "pos", F.concat(F.replace(F.col("f.q"), F.lit('""'), F.lit('"')), F.col("f.u")).alias("value"),
-        F.col("f.t").alias("term"),
-    )
-    is_end = F.col("term").rlike("\\n")
+    tokens = decoded.select("file_id", F.regexp_extract_all(text, pattern, 0).alias("tok"))
+    fields = tokens.select("file_id", F.posexplode("tok").alias("pos", "t"))
+    is_end = F.col("t").endswith("\n")
+    body = F.when(is_end, F.regexp_replace(F.col("t"), "\\r?\\n$", "")).otherwise(F.expr("substring(t, 1, char_length(t) - 1)"))
+    fields = fields.select("file_id", "pos", is_end.alias("_end"), body.alias("_f"))
+    quoted = F.col("_f").startswith('"') & F.col("_f").endswith('"') & (F.char_length("_f") >= 2)
+    value = F.when(quoted, F.replace(F.expr("substring(_f, 2, char_length(_f) - 2)"), F.lit('""'), F.lit('"'))).otherwise(F.col("_f"))
+    fields = fields.select("file_id", "pos", "_end", value.alias("value"))
     w = Window.partitionBy("file_id").orderBy("pos")
-    fields = fields.withColumn("_rec", F.coalesce(F.sum(is_end.cast("int")).over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    fields = fields.withColumn("_rec", F.coalesce(F.sum(F.col("_end").cast("int")).over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
     fields = fields.withColumn("col_no", F.row_number().over(Window.partitionBy("file_id", "_rec").orderBy("pos")))
     width = fields.groupBy("file_id", "_rec").agg(F.count(F.lit(1)).alias("_w"), F.max(F.char_length("value")).alias("_len"))
     nonempty = width.where(~((F.col("_w") == 1) & (F.col("_len") == 0)))
