@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ..functions.text import is_blank, normalize_text
 from ..operators import profile as prof
 from ..operators import tagging
+from ..operators.intent import fit_intent_model, held_out, predict_intents
 from ..sources.tables import read_table
 from .revenue import revenue
 
@@ -140,3 +141,21 @@ SELECT CAST(asked_at AS DATE) AS dia, count(*) AS questions, count(DISTINCT sess
        count(*) FILTER (WHERE file_id IS NOT NULL) AS document_questions
 FROM q GROUP BY 1 ORDER BY 1
 """
+
+
+# ------------------------------------------------------------------ learned intents
+
+def intent_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Intent of every question from a model trained on the analyst's labels."""
+    q = questions(spark, tables_dir)
+    model = fit_intent_model(q)
+    return predict_intents(model, q)
+
+
+def intent_model_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of held-out labelled questions whose predicted intent matches."""
+    q = questions(spark, tables_dir)
+    pred = intent_model(spark, tables_dir)
+    test = q.where(F.col("intent_label").isNotNull() & held_out(F.col("question_id"))).select("question_id", "intent_label")
+    j = test.join(pred, "question_id")
+    return j.agg(F.count(F.lit(1)).alias("held_out"), F.avg((F.col("intent") == F.col("intent_label")).cast("double")).alias("accuracy"))
