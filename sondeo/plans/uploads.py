@@ -92,29 +92,6 @@ def _splittable(fields: DataFrame) -> DataFrame:
     return per.select("file_id", "rows", ((F.col("_hw").isNotNull()) & (F.col("_mw") <= F.col("_hw")) & (F.col("rows") > 0)).alias("splits"))
 
 
-def csv_tables(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
-    """(texts, shape, columns, typed) of all CSV uploads.
-
-    shape: file_id, rows, splits; columns: profile per kept column; typed:
-    typed cells of the files that split."""
-    texts = csv_texts(spark, tables_dir)
-    fields = up.csv_fields(texts.select("file_id", "text", "delimiter"))
-    shape = texts.select("file_id").join(_splittable(fields), "file_id", "left").na.fill({"rows": 0, "splits": False})
-    cells = up.csv_cells(fields).join(shape.where("splits").select("file_id"), "file_id", "left_semi")
-    names = column_names(cells)
-    named = cells.join(names.select("file_id", F.col("position").alias("col_no"), F.col("col_no").alias("_i"), "name"), ["file_id", "col_no"])
-    named = named.select("file_id", F.col("_i").alias("col_no"), "name", "row_no", "value")
-    cols, typed = cellops.type_columns(named, ["file_id"])
-    profiled = cellops.profile_columns(cols, typed, ["file_id"])
-    return texts, shape, profiled, typed
-
-
-def csv_table_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    texts, shape, cols, _ = csv_tables(spark, tables_dir)
-    rows = shape.select("file_id", F.when(F.col("splits"), F.col("rows")).otherwise(F.lit(0)).alias("rows"), "splits")
-    return cellops.table_profiles(cols, rows, ["file_id"]).join(texts.select("file_id", "delimiter", "encoding", "kind"), "file_id")
-
-
 def mode_gate(t: DataFrame) -> DataFrame:
     """Dataset or document, with the reason, from a table profile."""
     usable = F.col("numeric") + F.col("dates") + F.col("categorical") + F.col("text")
@@ -127,9 +104,14 @@ def mode_gate(t: DataFrame) -> DataFrame:
     return t.withColumn("reason", reason).withColumn("mode", F.when(F.col("reason") == "ok", F.lit("dataset")).otherwise(F.lit("document")))
 
 
+def csv_table_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Table profile of every CSV upload (rows 0 when it does not split)."""
+    return analyse_uploads_parts(spark, tables_dir)["tables"]
+
+
 def file_mode_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dataset or document for every CSV upload."""
-    return mode_gate(csv_table_profiles(spark, tables_dir)).select("file_id", "mode", "reason")
+    return csv_table_profiles(spark, tables_dir).select("file_id", "mode", "reason")
 
 
 def structure_assessment(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -206,6 +188,13 @@ def analyse_uploads(spark: SparkSession, tables_dir: str, source: DataFrame | No
 def analyse_uploads_full(spark: SparkSession, tables_dir: str, source: DataFrame | None = None
                          ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(report, typed cells, column profiles) of every upload."""
+    parts = analyse_uploads_parts(spark, tables_dir, source)
+    return parts["report"], parts["typed"], parts["profiled"]
+
+
+def analyse_uploads_parts(spark: SparkSession, tables_dir: str, source: DataFrame | None = None) -> dict[str, DataFrame]:
+    """Every stage of the upload analysis: report, typed cells, column
+    profiles and per-CSV table profiles with the dataset/document gate."""
     raw = source if source is not None else uploads(spark, tables_dir)
     dec = materialize(up.decode_uploads(raw))
     csv = dec.where(F.col("kind") == "csv")
@@ -219,8 +208,9 @@ def analyse_uploads_full(spark: SparkSession, tables_dir: str, source: DataFrame
     cols, typed = cellops.type_columns(materialize(named), ["file_id"])
     typed = materialize(typed)
     profiled = materialize(cellops.profile_columns(cols, typed, ["file_id"]))
-    tp = mode_gate(cellops.table_profiles(profiled, shape.select("file_id", "rows"), ["file_id"]))
-    tables = csv.select("file_id", "delimiter").join(shape, "file_id").join(tp.drop("rows", "text"), "file_id", "left")
+    tp = mode_gate(cellops.table_profiles(profiled, shape.select("file_id", F.when(F.col("splits"), F.col("rows")).otherwise(F.lit(0)).alias("rows")), ["file_id"]))
+    tp = materialize(tp.join(shape.select("file_id", "splits"), "file_id"))
+    tables = csv.select("file_id", "delimiter").join(shape, "file_id").join(tp.drop("rows", "text", "splits"), "file_id", "left")
     as_table = F.col("splits") & F.col("mode").isNotNull()
     out = dec.join(tables, "file_id", "left").select(
         "file_id", "kind", "encoding", "text", as_table.alias("_t"), "delimiter", "mode", "rows", "columns_count", "numeric", "dates",
@@ -234,7 +224,7 @@ def analyse_uploads_full(spark: SparkSession, tables_dir: str, source: DataFrame
         F.when(F.col("_t"), F.col("numeric")).otherwise(F.lit(0)).cast("int").alias("numeric_columns"),
         F.when(F.col("_t"), F.col("dates")).otherwise(F.lit(0)).cast("int").alias("date_columns"),
     )
-    return report, typed, profiled
+    return {"report": report, "typed": typed, "profiled": profiled, "tables": tp}
 
 
 def upload_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
