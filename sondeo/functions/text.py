@@ -64,7 +64,7 @@ def _fold_tables() -> tuple[str, str, list[tuple[str, str]]]:
 
 
 _FOLD_SRC, _FOLD_DST, _FOLD_MULTI = _fold_tables()
-_MULTI_CLASS = "[" + "".join(re.escape(a) for a, _ in _FOLD_MULTI) + "]"
+_MULTI_CHARS = "".join(a for a, _ in _FOLD_MULTI)
 
 
 def _sql_str(v: str) -> str:
@@ -79,12 +79,14 @@ def fold_accents(col: Column) -> Column:
 
     One-character foldings run through ``translate``; the rare characters
     that expand to several (ligatures, fractions, ...) are looked up per
-    character, only on values that contain one.
+    character, only on values that contain one (found with a second
+    ``translate`` that deletes them, a hash lookup per character).
     """
     single = F.translate(col, _FOLD_SRC, _FOLD_DST)
+    has_multi = F.char_length(F.translate(single, _MULTI_CHARS, "")) < F.char_length(single)
     lookup = F.expr(_MULTI_MAP_SQL)
     expanded = F.array_join(F.transform(F.split(single, ""), lambda ch: F.coalesce(lookup[ch], ch)), "")
-    return F.when(single.rlike(_MULTI_CLASS), expanded).otherwise(single)
+    return F.when(has_multi, expanded).otherwise(single)
 
 
 def normalize_text(col: Column) -> Column:
