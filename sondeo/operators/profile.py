@@ -236,14 +236,17 @@ def column_map(profile: DataFrame) -> DataFrame:
     )
 
 
-def approx_column_profile(df: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Exact missing counts and HyperLogLog++ distinct estimates (relative
-    standard deviation ``rsd``) of every column in one pass without a
-    shuffle of values."""
+def approx_column_profile(df: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Exact missing counts and HyperLogLog distinct estimates of every
+    column in one pass without a shuffle of values.
+
+    The sketches (2^lg_k buckets, about 0.8 % relative standard error at
+    lg_k = 14, exact-ish while small) are merged across partitions, so the
+    cost is one scan plus one tiny merge whatever the table size."""
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, c in enumerate(df.columns):
         v = _as_text(df, c)
-        aggs += [F.count(v).alias(f"_nn{i}"), F.approx_count_distinct(v, rsd).alias(f"_d{i}")]
+        aggs += [F.count(v).alias(f"_nn{i}"), F.hll_sketch_estimate(F.hll_sketch_agg(v, lg_k)).alias(f"_d{i}")]
     wide = df.agg(*aggs)
     return wide.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("name"), (F.col("_rows") - F.col(f"_nn{i}")).cast("long").alias("missing"),
