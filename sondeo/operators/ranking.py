@@ -35,7 +35,10 @@ def group_sum_share(df: DataFrame, dim: str, metric: str, *, out_dim: str | None
         .agg(F.sum("_v").alias(out_metric))
         .where(F.col(out_metric).isNotNull())
     )
-    total = grouped.agg(F.sum(out_metric).alias("_total"))
+    # The kept groups hold every valid value, so the total is a plain
+    # one-row sum over the rows: one more scan of one column, no second
+    # shuffle of the groups.
+    total = df.select(clean_double(F.col(metric)).alias("_v")).agg(F.sum("_v").alias("_total"))
     return (
         grouped.crossJoin(F.broadcast(total))
         .select(out_dim, out_metric, pct(F.col(out_metric), F.col("_total")).alias(share_col))

@@ -92,7 +92,16 @@ def last_two_periods(periods: DataFrame, metric: str) -> DataFrame:
     ).where(F.col("_k") == 2).drop("_k")
 
 
-def period_drivers(df: DataFrame, date_col: str, metric: str, dim: str, pair: DataFrame, granularity: Column | str) -> DataFrame:
+def quarter_bounds(label: str) -> tuple[str, str]:
+    """First day of a 'YYYYQn' quarter and first day of the next one."""
+    year, q = int(label[:4]), int(label[5])
+    start = f"{year}-{3 * (q - 1) + 1:02d}-01"
+    end = f"{year + (q == 4)}-{(3 * q) % 12 + 1:02d}-01"
+    return start, end
+
+
+def period_drivers(df: DataFrame, date_col: str, metric: str, dim: str, pair: DataFrame, granularity: Column | str,
+                   date_range: tuple[str, str] | None = None) -> DataFrame:
     """Per label of ``dim``: metric sum in the previous and the latest period
     of ``pair`` (one row: previous_period, latest_period; plus a
     ``granularity`` column when ``granularity`` is a column name), the change
@@ -101,6 +110,11 @@ def period_drivers(df: DataFrame, date_col: str, metric: str, dim: str, pair: Da
     Only rows of the two periods reach the aggregation; labels keep null as
     'Sin dato' so the changes add up to the total change.
     """
+    if date_range is not None:
+        # known periods: a plain range on the date column reaches the scan
+        # (parquet row-group skipping) before any label is computed
+        df = df.where((F.col(date_col) >= F.lit(date_range[0]).cast("timestamp_ntz"))
+                      & (F.col(date_col) < F.lit(date_range[1]).cast("timestamp_ntz")))
     rows = df.select(F.col(date_col).alias("_d"), clean_double(F.col(metric)).alias("_m"), group_label(F.col(dim)).alias(dim))
     rows = rows.where(F.col("_d").isNotNull()).crossJoin(F.broadcast(pair))
     gran = F.col(granularity) if isinstance(granularity, str) and granularity in pair.columns else granularity

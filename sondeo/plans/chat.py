@@ -46,10 +46,14 @@ def group_rankings(df: DataFrame, dims: list[str], metrics: list[str], k: int =
     long = sums.select("dimension", "label", F.explode(F.array(*[
         F.struct(F.lit(m).alias("metric"), F.col(m).alias("value")) for m in metrics])).alias("m")).select(
         "dimension", "label", "m.metric", "m.value").where(F.col("value").isNotNull())
+    # two separate cuts, each a plain `row_number() <= k` so Spark applies a
+    # per-partition group limit before the shuffle even for wide dimensions
     part = Window.partitionBy("dimension", "metric")
-    ranked = long.withColumn("rank_desc", F.row_number().over(part.orderBy(F.col("value").desc(), F.col("label"))))
-    ranked = ranked.withColumn("rank_asc", F.row_number().over(part.orderBy(F.col("value").asc(), F.col("label"))))
-    return ranked.where((F.col("rank_desc") <= k) | (F.col("rank_asc") <= k))
+    top = long.withColumn("_r", F.row_number().over(part.orderBy(F.col("value").desc(), F.col("label")))).where(F.col("_r") <= k)
+    bottom = long.withColumn("_r", F.row_number().over(part.orderBy(F.col("value").asc(), F.col("label")))).where(F.col("_r") <= k)
+    both = top.select("dimension", "metric", "label", "value", F.col("_r").alias("rank_desc"), F.lit(None).cast("int").alias("rank_asc")) \
+        .unionByName(bottom.select("dimension", "metric", "label", "value", F.lit(None).cast("int").alias("rank_desc"), F.col("_r").alias("rank_asc")))
+    return both.groupBy("dimension", "metric", "label", "value").agg(F.min("rank_desc").alias("rank_desc"), F.min("rank_asc").alias("rank_asc"))
 
 
 def metric_kpis(df: DataFrame, metrics: list[str]) -> DataFrame:
@@ -88,7 +92,7 @@ def chat_question_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     ranks = materialize(group_rankings(rev, dims, metrics))
     desc = table_q.where(F.col("intent").isin(*RANKING_INTENTS, "ranking_asc")).join(ranks, ["dimension", "metric"])
-    desc = desc.where(F.when(F.col("intent") == "ranking_asc", F.col("rank_asc")).otherwise(F.col("rank_desc")) <= F.col("n"))
+    desc = desc.where(F.coalesce(F.when(F.col("intent") == "ranking_asc", F.col("rank_asc")).otherwise(F.col("rank_desc")), F.lit(MAX_N + 1)) <= F.col("n"))
     desc = desc.withColumn("_pos", F.when(F.col("intent") == "ranking_asc", F.col("rank_asc")).otherwise(F.col("rank_desc")))
     ranking_answers = desc.groupBy("question_id").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("_pos", "label", "value"))), lambda s: s["label"]).alias("items"),

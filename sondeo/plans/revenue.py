@@ -265,7 +265,9 @@ def change_explanation(spark: SparkSession, tables_dir: str) -> DataFrame:
 def owner_drop_drivers(spark: SparkSession, tables_dir: str, previous: str = "2025Q4", latest: str = "2026Q1") -> DataFrame:
     """Account owners' revenue between two chosen quarters."""
     pair = spark.range(1).select(F.lit(previous).alias("previous_period"), F.lit(latest).alias("latest_period"))
-    return _drivers(revenue(spark, tables_dir), pair, "Q")
+    start = min(timeline.quarter_bounds(previous)[0], timeline.quarter_bounds(latest)[0])
+    end = max(timeline.quarter_bounds(previous)[1], timeline.quarter_bounds(latest)[1])
+    return timeline.period_drivers(revenue(spark, tables_dir), DATE, METRIC, "responsable_cuenta", pair, "Q", date_range=(start, end))
 
 
 OWNER_DROP_DRIVERS_SQL = """
