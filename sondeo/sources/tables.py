@@ -16,14 +16,19 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Checkpoints, streaming state and written tables live there so that a lost
-    executor (or a restarted job) finds them again.  The setting must be
-    present: a machine-local folder would not survive executor loss.
+    executor (or a restarted job) finds them again.  Without that setting the
+    job falls back to a folder inside the SQL warehouse, never to a
+    machine-local temporary folder.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
-        raise ValueError("spark.checkpoint.dir is not set; point it at a shared folder")
+        # the warehouse folder is the other location every executor shares
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse:
+            raise ValueError("spark.checkpoint.dir is not set; point it at a shared folder")
+        path = warehouse.rstrip("/") + "/_sondeo_work"
     return path.rstrip("/")
 
 
