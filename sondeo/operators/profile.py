@@ -131,6 +131,13 @@ def column_stats(df: DataFrame) -> DataFrame:
     )
 
 
+def numeric_role_columns(df: DataFrame) -> list[str]:
+    """Columns with the numeric role, in column order.  For a numeric column
+    the semantic type depends only on its name (id-like or not), so the
+    schema answers this without reading data."""
+    return [f.name for f in df.schema.fields if _kind(f.dataType) == "num" and not is_id_like(f.name)]
+
+
 def semantic_type_expr(kind: Column, id_like: Column, nonnull: Column, distinct: Column, avg_len: Column) -> Column:
     """The semantic type rules, first match wins."""
     return (

@@ -75,9 +75,23 @@ def _candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return p.select("ordinal", "name", "role", "n_unique", "nonnull", "rows", normalize_text(F.col("name")).alias("cn"))
 
 
+def _numeric_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Numeric-role columns with their non-null counts: the role comes from
+    the schema and the counts from one cheap aggregate (no distinct counts)."""
+    rev = revenue(spark, tables_dir)
+    cols = prof.numeric_role_columns(rev)
+    ordinal = {c: i + 1 for i, c in enumerate(rev.columns)}
+    counts = rev.agg(F.count(F.lit(1)).alias("rows"), *[F.count(F.when(~F.isnan(F.col(c).cast("double")), F.col(c))).alias(f"_n{i}")
+                                                          for i, c in enumerate(cols)])
+    long = counts.select("rows", F.explode(F.array(*[
+        F.struct(F.lit(ordinal[c]).alias("ordinal"), F.lit(c).alias("name"), F.col(f"_n{i}").alias("nonnull")) for i, c in enumerate(cols)
+    ])).alias("c")).select("c.*", "rows")
+    return long.select("ordinal", "name", "nonnull", "rows", normalize_text(F.col("name")).alias("cn"))
+
+
 def metric_column_match(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The numeric column each revenue question most likely means."""
-    cand = _candidates(spark, tables_dir).where(F.col("role") == "numeric")
+    cand = _numeric_candidates(spark, tables_dir)
     score = tagging.metric_score(F.col("qn"), F.col("cn"), F.col("nonnull") / F.greatest(F.col("rows"), F.lit(1)))
     return tagging.best_match(_table_questions(spark, tables_dir), cand, score, "metric")
 

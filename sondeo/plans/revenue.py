@@ -167,17 +167,10 @@ FROM (SELECT ingresos AS x, margen_bruto AS y FROM revenue_records
 """
 
 
-def numeric_columns(spark: SparkSession, df: DataFrame) -> list[str]:
-    """Names of the numeric-role columns in column order (a profile of a few
-    rows per column reaches the driver, never data rows)."""
-    rows = prof.column_profile(df).where(F.col("role") == "numeric").select("ordinal", "name").collect()
-    return [r["name"] for r in sorted(rows, key=lambda r: r["ordinal"])]
-
-
 def correlation_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Strongest linear relations between the numeric columns."""
     df = revenue(spark, tables_dir)
-    return stats.correlation_pairs(df, numeric_columns(spark, df), 10)
+    return stats.correlation_pairs(df, prof.numeric_role_columns(df), 10)
 
 
 def approx_revenue_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
