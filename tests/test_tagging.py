@@ -26,7 +26,8 @@ QUESTIONS = [
 
 def test_question_rules(spark):
     df = spark.createDataFrame([(i, q[0]) for i, q in enumerate(QUESTIONS)], "id int, text string")
-    qn = normalize_text(F.col("text"))
+    df = df.withColumn("qn", normalize_text(F.col("text")))
+    qn = F.col("qn")
     requested, n = tagging.top_n_request(qn)
     got = df.select(
         "id", tagging.intent(qn).alias("intent"), tagging.is_smalltalk(qn).alias("small"), requested.alias("req"), n.alias("n"),
