@@ -57,6 +57,29 @@ def ranking_desc(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame
     return ranking.ranking(revenue(spark, tables_dir), "cliente", METRIC, n)
 
 
+def _label_sql(col: str) -> str:
+    clean = f"trim(regexp_replace({col}, '\\s+', ' ', 'g'))"
+    return (f"CASE WHEN {col} IS NULL THEN 'Sin dato' WHEN length({clean}) > 80 "
+            f"THEN rtrim(substr({clean}, 1, 79)) || '...' ELSE {clean} END")
+
+
+def _ranking_sql(col: str, direction: str, n: int) -> str:
+    return f"""
+WITH g AS (
+  SELECT {_label_sql(col)} AS {col}, sum(CASE WHEN isnan(ingresos) THEN NULL ELSE ingresos END) AS ingresos
+  FROM revenue_records GROUP BY 1),
+k AS (SELECT * FROM g WHERE ingresos IS NOT NULL),
+t AS (SELECT sum(ingresos) AS total FROM k)
+SELECT CAST(row_number() OVER (ORDER BY ingresos {direction}, {col}) AS INTEGER) AS posicion, {col}, ingresos,
+       CASE WHEN total = 0 THEN 0.0 ELSE round_even(100.0 * ingresos / total, 2) END AS participacion_pct
+FROM k, t ORDER BY ingresos {direction}, {col} LIMIT {n}
+"""
+
+
+RANKING_DESC_SQL = _ranking_sql("cliente", "DESC", 10)
+RANKING_ASC_SQL = _ranking_sql("responsable_cuenta", "ASC", 10)
+
+
 def ranking_asc(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     """The n account owners with the least revenue."""
     return ranking.ranking(revenue(spark, tables_dir), "responsable_cuenta", METRIC, n, ascending=True)

@@ -13,6 +13,8 @@ from sondeo.plans import questions, revenue
 CASES = [
     (revenue.group_sum_share, revenue.GROUP_SUM_SHARE_SQL, ["producto"]),
     (revenue.value_counts, revenue.VALUE_COUNTS_SQL, ["estado"]),
+    (revenue.ranking_desc, revenue.RANKING_DESC_SQL, ["posicion"]),
+    (revenue.ranking_asc, revenue.RANKING_ASC_SQL, ["posicion"]),
     (revenue.account_revenue_profile, revenue.ACCOUNT_REVENUE_PROFILE_SQL, ["cliente"]),
     (revenue.kpi_metric, revenue.KPI_METRIC_SQL, []),
     (revenue.distribution_stats, revenue.DISTRIBUTION_STATS_SQL, []),
@@ -53,7 +55,7 @@ def test_query_equals_sql(spark, data_dir, scale, query, sql, keys):
     want = [dict(zip(cols, r)) for r in rows]
     assert list(df.columns) == cols
     assert len(got) == len(want)
-    sort_key = (lambda r: tuple(str(r[k]) for k in keys)) if keys else (lambda r: 0)
+    sort_key = (lambda r: tuple(r[k] if isinstance(r[k], int) else str(r[k]) for k in keys)) if keys else (lambda r: 0)
     for g, w in zip(sorted(got, key=sort_key), sorted(want, key=sort_key)):
         for c in cols:
             assert close(g[c], w[c]), (c, g, w)
