@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ..functions.dates import auto_granularity, period_label, whole_days
 from ..functions.numbers import clean_double, pct, round_half_even
 from ..functions.text import group_label
+from .ordering import dense_position
 
 
 def _valid_rows(df: DataFrame, date_col: str, metric: str) -> DataFrame:
@@ -127,9 +128,11 @@ def period_drivers(df: DataFrame, date_col: str, metric: str, dim: str, pair: Da
     grouped = grouped.withColumn(
         "variacion_pct", F.when(F.col("anterior") != 0, round_half_even(F.col("variacion") / F.col("anterior") * 100.0, 2))
     )
+    # the label set grows with the dimension's cardinality, so positions come
+    # from range-bucketed numbering rather than one unpartitioned window
     order = [F.abs(F.col("variacion")).desc(), F.col(dim)]
-    return grouped.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("posicion"), dim, "anterior", "actual",
-                          "variacion", "variacion_pct")
+    ranked = dense_position(grouped, order, -F.abs(F.col("variacion")), "posicion")
+    return ranked.select(F.col("posicion").cast("int").alias("posicion"), dim, "anterior", "actual", "variacion", "variacion_pct")
 
 
 def change_pct(prev: Column, latest: Column) -> Column:
