@@ -14,26 +14,51 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.numbers import clean_double, round_half_even
+from .ordering import dense_position
+
+
+def exact_median(values: DataFrame, col: str, accuracy: int = 100000) -> DataFrame:
+    """One row with the exact median of ``col`` (mean of the two middle values
+    for an even count; null when there is none), without gathering the
+    values in one task.
+
+    An approximate quantile pass brackets the middle ranks (rank error at
+    most 1/accuracy, the bracket is three times wider on each side), a second
+    pass counts the values below the bracket, and only the values inside it
+    (about 6/accuracy of all) are numbered, range by range, to pick the
+    exact middle ones.
+    """
+    v = values.select(F.col(col).alias("_v")).where(F.col("_v").isNotNull())
+    half = 3.0 / accuracy
+    st = v.agg(F.count("_v").alias("_n"), F.percentile_approx("_v", [max(0.0, 0.5 - half), min(1.0, 0.5 + half)], accuracy).alias("_b"))
+    st = st.select("_n", F.col("_b")[0].alias("_lo"), F.col("_b")[1].alias("_hi"),
+                   F.floor((F.col("_n") - 1) / 2).alias("_k1"), F.ceil((F.col("_n") - 1) / 2).alias("_k2"))
+    tagged = v.crossJoin(F.broadcast(st))
+    below = tagged.agg(F.count_if(F.col("_v") < F.col("_lo")).alias("_below"))
+    cand = tagged.where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))).select("_v")
+    numbered = dense_position(cand, [F.col("_v")], F.col("_v"), "_pos", start=0)
+    targets = st.crossJoin(below).select((F.col("_k1") - F.col("_below")).alias("_t1"), (F.col("_k2") - F.col("_below")).alias("_t2"))
+    picked = numbered.crossJoin(F.broadcast(targets)).where((F.col("_pos") == F.col("_t1")) | (F.col("_pos") == F.col("_t2")))
+    return picked.agg(F.avg("_v").alias("median"))
 
 
 def kpi(df: DataFrame, metric: str) -> DataFrame:
     """Headline KPI: total, mean, min, max, median and count of the non-null,
     non-NaN values; all null but ``valid`` when there is none."""
-    v = clean_double(F.col(metric))
-    return df.select(v.alias("_v")).agg(
-        F.sum("_v").alias("total"), F.avg("_v").alias("mean"), F.min("_v").alias("min_value"),
-        F.max("_v").alias("max_value"), F.median("_v").alias("median"), F.count("_v").alias("valid"),
-    )
+    v = df.select(clean_double(F.col(metric)).alias("_v"))
+    base = v.agg(F.sum("_v").alias("total"), F.avg("_v").alias("mean"), F.min("_v").alias("min_value"),
+                 F.max("_v").alias("max_value"), F.count("_v").alias("valid"))
+    return base.crossJoin(exact_median(v, "_v")).select("total", "mean", "min_value", "max_value", "median", "valid")
 
 
 def distribution_stats(df: DataFrame, metric: str) -> DataFrame:
     """n, min, max, median, mean and sample standard deviation (null below 2 values)."""
-    v = clean_double(F.col(metric))
-    return df.select(v.alias("_v")).agg(
-        F.count("_v").alias("n"), F.min("_v").alias("min_value"), F.max("_v").alias("max_value"),
-        F.median("_v").alias("median"), F.avg("_v").alias("mean"),
+    v = df.select(clean_double(F.col(metric)).alias("_v"))
+    base = v.agg(
+        F.count("_v").alias("n"), F.min("_v").alias("min_value"), F.max("_v").alias("max_value"), F.avg("_v").alias("mean"),
         F.when(F.count("_v") >= 2, F.stddev_samp("_v")).alias("std"),
     )
+    return base.crossJoin(exact_median(v, "_v")).select("n", "min_value", "max_value", "median", "mean", "std")
 
 
 def _edge_text(edge: Column) -> Column:

@@ -176,3 +176,15 @@ def test_top_words(spark):
     df = spark.createDataFrame(rows, "t string")
     got = [(r.palabra, r.frecuencia) for r in top_words(df, "t", ["el", "y"], 3).collect()]
     assert got == [("cliente", 3), ("a1b2", 1), ("abc", 1)]
+
+
+def test_exact_median_without_gathering(spark):
+    import random
+    rnd = random.Random(7)
+    for n in (0, 1, 2, 5, 1000, 20001):
+        vals = [float(rnd.randint(-50, 50)) for _ in range(n)]
+        df = spark.createDataFrame([(v,) for v in vals] + [(None,)], "v double")
+        got = stats.exact_median(df, "v").first().median
+        s = sorted(vals)
+        want = None if n == 0 else (s[(n - 1) // 2] + s[n // 2]) / 2
+        assert got == want, (n, got, want)
