@@ -7,31 +7,33 @@ from pyspark.sql import functions as F
 
 
 def dense_position(df: DataFrame, order: list[Column], bucket_key: Column, name: str = "n", start: int = 1,
-                   buckets: int = 64) -> DataFrame:
-    """Add every row's position in ``order`` (``start``, start+1, ...).
+                   buckets: int = 64, groups: list[str] | None = None) -> DataFrame:
+    """Add every row's position in ``order`` (``start``, start+1, ...), counted
+    separately within each combination of ``groups`` when given.
 
     ``bucket_key`` is a numeric expression that does not decrease along
     ``order`` (usually its first key).  Its range is cut into ``buckets``
-    balanced ranges by approximate quantiles (one small aggregate); rows are
-    numbered inside their range by a window partitioned by range, so no task
-    holds more than one range, and each range's offset comes from a
-    broadcast table of range counts.  Equal bucket keys share a range, so
-    ties are ordered by the rest of ``order``.
+    balanced ranges by approximate quantiles (one small aggregate per group);
+    rows are numbered inside their range by a window partitioned by range, so
+    no task holds more than one range, and each range's offset comes from a
+    broadcast-sized table of range counts.  Equal bucket keys share a range,
+    so ties are ordered by the rest of ``order``.
     """
+    groups = groups or []
     probs = [i / buckets for i in range(1, buckets)]
     keyed = df.withColumn("_bk", bucket_key.cast("double"))
-    bounds = keyed.agg(F.array_distinct(F.percentile_approx("_bk", probs, 10000)).alias("_bounds"))
-    tagged = keyed.crossJoin(F.broadcast(bounds)).withColumn(
-        "_bucket", F.size(F.filter(F.col("_bounds"), lambda b: b < F.col("_bk")))
-    ).drop("_bounds")
-    counts = tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_cnt"))
+    bounds = keyed.groupBy(*groups).agg(F.array_distinct(F.percentile_approx("_bk", probs, 10000)).alias("_bounds"))
+    joined = keyed.join(F.broadcast(bounds), groups) if groups else keyed.crossJoin(F.broadcast(bounds))
+    tagged = joined.withColumn("_bucket", F.size(F.filter(F.col("_bounds"), lambda b: b < F.col("_bk")))).drop("_bounds")
+    counts = tagged.groupBy(*groups, "_bucket").agg(F.count(F.lit(1)).alias("_cnt"))
     offsets = counts.select(
-        "_bucket",
-        F.coalesce(F.sum("_cnt").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"),
+        *groups, "_bucket",
+        F.coalesce(F.sum("_cnt").over(Window.partitionBy(*groups).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)).alias("_off"),
     )
-    numbered = tagged.withColumn("_rn", F.row_number().over(Window.partitionBy("_bucket").orderBy(*order)))
+    numbered = tagged.withColumn("_rn", F.row_number().over(Window.partitionBy(*groups, "_bucket").orderBy(*order)))
     return (
-        numbered.join(F.broadcast(offsets), "_bucket")
+        numbered.join(F.broadcast(offsets), [*groups, "_bucket"])
         .withColumn(name, (F.col("_off") + F.col("_rn") - 1 + start).cast("long"))
         .drop("_bucket", "_off", "_rn", "_bk")
     )

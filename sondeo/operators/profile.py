@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.numbers import format_amount, pct
+from .stats import exact_median
 
 ID_NAMES = ("id", "uid", "uuid", "record id", "row id", "user id", "customer id", "client id", "account id")
 
@@ -98,7 +99,7 @@ def column_stats(df: DataFrame) -> DataFrame:
             v = c.cast("double")
             v = F.when(~F.isnan(v), v)
             aggs += [F.min(v).alias(f"_mn{i}"), F.max(v).alias(f"_mx{i}"), F.avg(v).alias(f"_av{i}"),
-                     F.median(v).alias(f"_md{i}"), F.sum(v).alias(f"_sm{i}")]
+                     F.sum(v).alias(f"_sm{i}")]
         elif k == "date":
             v = c.cast("timestamp_ntz")
             aggs += [F.min(v).alias(f"_dn{i}"), F.max(v).alias(f"_dx{i}")]
@@ -114,15 +115,23 @@ def column_stats(df: DataFrame) -> DataFrame:
             F.col(f"_mn{i}").alias("min_value") if num else null_d.alias("min_value"),
             F.col(f"_mx{i}").alias("max_value") if num else null_d.alias("max_value"),
             F.col(f"_av{i}").alias("mean") if num else null_d.alias("mean"),
-            F.col(f"_md{i}").alias("median") if num else null_d.alias("median"),
             F.col(f"_sm{i}").alias("sum") if num else null_d.alias("sum"),
             F.col(f"_dn{i}").alias("min_date") if dat else null_t.alias("min_date"),
             F.col(f"_dx{i}").alias("max_date") if dat else null_t.alias("max_date"),
         ))
     stats = wide.select(F.col("_rows").alias("rows"), F.explode(F.array(*structs)).alias("s")).select("rows", "s.*")
+    numeric = [f.name for f in fields if _kind(f.dataType) == "num"]
+    if numeric:
+        long = df.select(F.explode(F.array(*[
+            F.struct(F.lit(c).alias("name"), F.when(~F.isnan(F.col(c).cast("double")), F.col(c).cast("double")).alias("v"))
+            for c in numeric])).alias("p")).select("p.*")
+        medians = exact_median(long, "v", groups=["name"])
+    else:
+        medians = spark.createDataFrame([], "name string, median double")
     return (
         meta.join(F.broadcast(stats), "name")
         .join(per, "name", "left")
+        .join(medians, "name", "left")
         .select(
             "ordinal", "name", "kind", "id_like", "rows",
             F.coalesce("nonnull", F.lit(0)).alias("nonnull"), F.coalesce("n_unique", F.lit(0)).alias("n_unique"), "avg_len",

@@ -17,10 +17,10 @@ from ..functions.numbers import clean_double, round_half_even
 from .ordering import dense_position
 
 
-def exact_median(values: DataFrame, col: str, accuracy: int = 100000) -> DataFrame:
-    """One row with the exact median of ``col`` (mean of the two middle values
-    for an even count; null when there is none), without gathering the
-    values in one task.
+def exact_median(values: DataFrame, col: str, accuracy: int = 100000, groups: list[str] | None = None) -> DataFrame:
+    """The exact median of ``col`` (mean of the two middle values for an even
+    count; null when there is none), per combination of ``groups`` or as one
+    row, without gathering the values in one task.
 
     An approximate quantile pass brackets the middle ranks (rank error at
     most 1/accuracy, the bracket is three times wider on each side), a second
@@ -28,18 +28,22 @@ def exact_median(values: DataFrame, col: str, accuracy: int = 100000) -> DataFra
     (about 6/accuracy of all) are numbered, range by range, to pick the
     exact middle ones.
     """
-    v = values.select(F.col(col).alias("_v")).where(F.col("_v").isNotNull())
+    groups = groups or []
+    v = values.select(*groups, F.col(col).alias("_v")).where(F.col("_v").isNotNull())
     half = 3.0 / accuracy
-    st = v.agg(F.count("_v").alias("_n"), F.percentile_approx("_v", [max(0.0, 0.5 - half), min(1.0, 0.5 + half)], accuracy).alias("_b"))
-    st = st.select("_n", F.col("_b")[0].alias("_lo"), F.col("_b")[1].alias("_hi"),
+    st = v.groupBy(*groups).agg(F.count("_v").alias("_n"),
+                                F.percentile_approx("_v", [max(0.0, 0.5 - half), min(1.0, 0.5 + half)], accuracy).alias("_b"))
+    st = st.select(*groups, "_n", F.col("_b")[0].alias("_lo"), F.col("_b")[1].alias("_hi"),
                    F.floor((F.col("_n") - 1) / 2).alias("_k1"), F.ceil((F.col("_n") - 1) / 2).alias("_k2"))
-    tagged = v.crossJoin(F.broadcast(st))
-    below = tagged.agg(F.count_if(F.col("_v") < F.col("_lo")).alias("_below"))
-    cand = tagged.where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))).select("_v")
-    numbered = dense_position(cand, [F.col("_v")], F.col("_v"), "_pos", start=0)
-    targets = st.crossJoin(below).select((F.col("_k1") - F.col("_below")).alias("_t1"), (F.col("_k2") - F.col("_below")).alias("_t2"))
-    picked = numbered.crossJoin(F.broadcast(targets)).where((F.col("_pos") == F.col("_t1")) | (F.col("_pos") == F.col("_t2")))
-    return picked.agg(F.avg("_v").alias("median"))
+    tagged = v.join(F.broadcast(st), groups) if groups else v.crossJoin(F.broadcast(st))
+    below = tagged.groupBy(*groups).agg(F.count_if(F.col("_v") < F.col("_lo")).alias("_below"))
+    cand = tagged.where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))).select(*groups, "_v")
+    numbered = dense_position(cand, [F.col("_v")], F.col("_v"), "_pos", start=0, groups=groups)
+    targets = (st.join(below, groups) if groups else st.crossJoin(below)).select(
+        *groups, (F.col("_k1") - F.col("_below")).alias("_t1"), (F.col("_k2") - F.col("_below")).alias("_t2"))
+    picked = numbered.join(F.broadcast(targets), groups) if groups else numbered.crossJoin(F.broadcast(targets))
+    picked = picked.where((F.col("_pos") == F.col("_t1")) | (F.col("_pos") == F.col("_t2")))
+    return picked.groupBy(*groups).agg(F.avg("_v").alias("median"))
 
 
 def kpi(df: DataFrame, metric: str) -> DataFrame:

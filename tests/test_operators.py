@@ -188,3 +188,9 @@ def test_exact_median_without_gathering(spark):
         s = sorted(vals)
         want = None if n == 0 else (s[(n - 1) // 2] + s[n // 2]) / 2
         assert got == want, (n, got, want)
+
+
+def test_exact_median_per_group(spark):
+    rows = [("a", float(i)) for i in range(11)] + [("b", float(i % 3)) for i in range(8)] + [("c", None)]
+    got = {r.g: r.median for r in stats.exact_median(spark.createDataFrame(rows, "g string, v double"), "v", groups=["g"]).collect()}
+    assert got == {"a": 5.0, "b": 1.0}
