@@ -135,8 +135,7 @@ def nonblank_lines(text: F.Column) -> F.Column:
 def document_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Line counts and a preview of every text document."""
     d = documents(spark, tables_dir).withColumn("_lines", up.split_lines(F.col("text")))
-    blank = lambda line: F.regexp_replace(line, WS_RUN, "") == ""
-    nonblank = F.filter(F.col("_lines"), lambda line: ~blank(line))
+    nonblank = F.filter(F.col("_lines"), lambda line: F.regexp_replace(line, WS_RUN, "") != "")
     preview = F.transform(F.slice(nonblank, 1, 12), lambda line: F.substring(up.strip_ws(line), 1, 300))
     return d.select(
         "file_id", F.size(nonblank).cast("long").alias("lines"), F.size(F.array_distinct("_lines")).cast("long").alias("distinct_lines"),
