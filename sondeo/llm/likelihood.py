@@ -9,7 +9,7 @@ a word costs two small softmaxes instead of one over the whole vocabulary.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import islice
 from zlib import crc32
@@ -25,8 +25,8 @@ VOCABULARY = SIDE * SIDE
 RARE = 1024  # last ids of the vocabulary, shared by rare words of equal hash
 WIDTH = 3  # words looked at on each side
 DEPTH = 24  # size of a word's vector
-STRIDE = 16  # one position in so many is trained on
-BATCH = 4096
+BLOCK, SKIP = 64, 32  # each round trains on one block of words in so many of every text
+BATCH = 8192  # words scored at a time
 EDGE = VOCABULARY  # stands outside the text
 
 
@@ -54,7 +54,10 @@ class WindowNetwork:
         return [self.inputs, self.places, self.classes, self.members, self.biases]
 
     def _hidden(self, around: np.ndarray) -> np.ndarray:
-        return np.tanh(sum(self.inputs[around[:, k]] * self.places[k] for k in range(2 * WIDTH)))
+        hidden = self.inputs[around[:, 0]] * self.places[0]
+        for k in range(1, 2 * WIDTH):
+            hidden += self.inputs[around[:, k]] * self.places[k]
+        return np.tanh(hidden)
 
     def log_probabilities(self, words: np.ndarray, around: np.ndarray) -> np.ndarray:
         """Log-probability of each word given the words around it."""
@@ -85,11 +88,13 @@ class WindowNetwork:
                 back[part] += wrong @ self.members[g].T
                 self.members[g] += step * hidden[part].T @ wrong
                 self.biases[1 + g] += step * wrong.sum(0)
-        back *= 1 - hidden * hidden
-        for k in range(2 * WIDTH):
-            seen = self.inputs[around[:, k]]
-            np.add.at(self.inputs, around[:, k], step * back * self.places[k])
-            self.places[k] += step * (back * seen).sum(0)
+        back *= step * (1 - hidden * hidden)
+        seen = self.inputs[around]
+        pull = (back[:, None] * self.places).reshape(-1, DEPTH)
+        self.places += np.einsum("nd,nkd->kd", back, seen)
+        order = np.argsort(around, axis=None)
+        used, starts = np.unique(around.ravel()[order], return_index=True)
+        self.inputs[used] += np.add.reduceat(pull[order], starts)
 
 
 def _log_softmax(scores: np.ndarray) -> np.ndarray:
@@ -105,9 +110,8 @@ def _rare(word: bytes) -> int:
     return VOCABULARY - RARE + crc32(word) % RARE
 
 
-def word_ids(text: str | None, vocabulary: dict[bytes, int]) -> np.ndarray:
-    """Ids of a text's words; words outside the vocabulary share the rare ids."""
-    words = _split(text)
+def word_ids(words: list[bytes], vocabulary: dict[bytes, int]) -> np.ndarray:
+    """Ids of words; those outside the vocabulary share the rare ids."""
     return np.fromiter((i if (i := vocabulary.get(w)) is not None else _rare(w) for w in words), np.int64, len(words))
 
 
@@ -147,13 +151,29 @@ class Likelihood:
     spread: np.ndarray
     network: WindowNetwork
 
-    def score(self, text: str | None) -> tuple[float, int]:
-        """Summed log-probability of all words, and their number; 0 and 0 without words."""
-        ids, total = word_ids(text, self.vocabulary), 0.0
-        for start in range(0, len(ids), BATCH):
-            at = np.arange(start, min(len(ids), start + BATCH))
-            total += float(self.network.log_probabilities(ids[at], windows(ids, at)).sum(dtype=np.float64))
-        return total - float(self.spread[ids].sum()), len(ids)
+    def scores(self, texts: Iterable[str | None]) -> Iterator[tuple[float, int]]:
+        """Summed log-probability of each text's words, and their number; 0 and 0 without words."""
+        waiting: list[np.ndarray] = []
+        for text in texts:
+            waiting.append(word_ids(_split(text), self.vocabulary))
+            if sum(map(len, waiting)) >= BATCH:
+                yield from self._scored(waiting)
+                waiting = []
+        yield from self._scored(waiting)
+
+    def _scored(self, texts: list[np.ndarray]) -> Iterator[tuple[float, int]]:
+        if not texts:
+            return
+        sizes = np.array([len(t) for t in texts])
+        edge = np.full(WIDTH, EDGE)
+        ids = np.concatenate([part for t in texts for part in (edge, t)])
+        owner, at = np.repeat(np.arange(len(texts)), sizes), np.flatnonzero(ids != EDGE)
+        total = np.zeros(len(texts))
+        for start in range(0, len(at), BATCH):
+            part = at[start:start + BATCH]
+            logs = self.network.log_probabilities(ids[part], windows(ids, part)) - self.spread[ids[part]]
+            total += np.bincount(owner[start:start + BATCH], logs, len(texts))
+        yield from zip(total.tolist(), sizes.tolist())
 
 
 def train(docs: DataFrame, rounds: int = 2, rate: float = 5.0, shards: int = 32) -> Likelihood:
@@ -192,14 +212,17 @@ def _trained(docs: DataFrame, vocabulary: dict[bytes, int], network: WindowNetwo
             return sum(map(len, words))
 
         for text in (t for batch in batches for t in batch.column(0)):
-            ids = word_ids(text.as_py(), vocabulary)
-            for at in np.split(at := np.arange(number * STRIDE // 2 % max(1, len(ids)), len(ids), STRIDE), range(512, len(at), 512)):
+            text_words = _split(text.as_py())
+            for start in range(number * BLOCK % max(1, len(text_words)), len(text_words), BLOCK * SKIP):
+                before = min(start, WIDTH)
+                ids = word_ids(text_words[start - before:start + BLOCK + WIDTH], vocabulary)
+                at = np.arange(before, min(before + BLOCK, len(ids)))
                 words.append(ids[at])
                 around.append(windows(ids, at))
-                if sum(map(len, words)) >= 512:
+                if len(words) >= 12:
                     learned += step()
                     words, around = [], []
-        if sum(map(len, words)):
+        if words:
             learned += step()
         if learned:
             yield _packed(learned, own.parameters())
@@ -237,7 +260,7 @@ def pseudo_likelihood(text: Column, model: Likelihood) -> Column:
     """Column of ``(log_likelihood, words)``."""
     @F.arrow_udf("struct<log_likelihood:double,words:long>")
     def scored(texts: pa.Array) -> pa.Array:
-        found = [model.score(t.as_py()) for t in texts]
+        found = list(model.scores(t.as_py() for t in texts))
         return pa.StructArray.from_arrays([pa.array([f[0] for f in found], pa.float64()), pa.array([f[1] for f in found], pa.int64())],
                                           ["log_likelihood", "words"])
 
