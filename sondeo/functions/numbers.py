@@ -22,7 +22,7 @@ def round_half_even(col: Column, digits: int) -> Column:
 def pct(part: Column, total: Column, digits: int = 2) -> Column:
     """100*part/total rounded half-to-even; 0 when the total is 0 or null."""
     return F.when(F.coalesce(total, F.lit(0.0)) == 0, F.lit(0.0)).otherwise(
-        round_half_even(part.cast("double") / total.cast("double") * 100.0, digits)
+        round_half_even(F.lit(100.0) * part.cast("double") / total.cast("double"), digits)
     )
 
 

@@ -67,6 +67,14 @@ _FOLD_SRC, _FOLD_DST, _FOLD_MULTI = _fold_tables()
 _MULTI_CHARS = "".join(a for a, _ in _FOLD_MULTI)
 
 
+_FOLDED = {ord(c): _FOLD_DST[k] if k < len(_FOLD_DST) else "" for k, c in enumerate(_FOLD_SRC)} | {ord(a): b for a, b in _FOLD_MULTI}
+
+
+def normal_name(name: object) -> str:
+    """``normalize_text`` for one name on the driver, such as a column's."""
+    return " ".join(re.findall("[a-z0-9]+", str(name or "").lower().translate(_FOLDED)))
+
+
 def _sql_str(v: str) -> str:
     return "'" + v.replace("\\", "\\\\").replace("'", "\\'") + "'"
 

@@ -4,8 +4,8 @@ normal form, plus whether the question is about an uploaded file.
 
 Training and scoring are Spark ML jobs (distributed L-BFGS, hashed
 features), so neither the questions nor the model's inputs pass through the
-driver.  A deterministic hash of the question id holds out a share of the
-labelled rows, chosen without looking at the labels, to measure accuracy.
+driver.  A deterministic hash of the question's normal form holds out a share
+of the labelled rows to measure accuracy, so equal texts are never on both sides.
 """
 
 from __future__ import annotations
@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 from ..functions.text import normalize_text
 
 
-def held_out(id_col: Column, share: float = 0.2, buckets: int = 1000) -> Column:
-    """True for about ``share`` of the ids, by a hash of the id only."""
-    return F.pmod(F.xxhash64(id_col), F.lit(buckets)) < int(share * buckets)
+def held_out(text: Column, share: float = 0.3, buckets: int = 1000) -> Column:
+    """True for about ``share`` of the different texts, by a hash of their normal form."""
+    return F.pmod(F.xxhash64(normalize_text(text)), F.lit(buckets)) < int(share * buckets)
 
 
 def features_frame(questions: DataFrame) -> DataFrame:
@@ -53,10 +53,10 @@ class IntentModel:
         self.features, self.labels, self.classifier = features, labels, classifier
 
 
-def fit_intent_model(questions: DataFrame, label_col: str = "intent_label", holdout: float = 0.2,
+def fit_intent_model(questions: DataFrame, label_col: str = "intent_label", holdout: float = 0.3,
                      max_iter: int = 60) -> IntentModel:
     """Fit on the labelled questions outside the held-out share."""
-    train = features_frame(questions).where(F.col(label_col).isNotNull() & ~held_out(F.col("question_id"), holdout))
+    train = features_frame(questions).where(F.col(label_col).isNotNull() & ~held_out(F.col("text"), holdout))
     features = feature_pipeline().fit(train)
     indexer = StringIndexer(inputCol=label_col, outputCol="_y").fit(train)
     data = indexer.transform(features.transform(train))

@@ -102,8 +102,8 @@ def pie_slices(df: DataFrame, dim: str, metric: str, n: int = 8) -> DataFrame:
     shares re-normalised over the remaining slices, plus the running total."""
     top = group_sum_share(df, dim, metric).orderBy(F.col(metric).desc(), F.col(dim)).limit(n).where(F.col(metric) > 0)
     w = Window.orderBy(F.col(metric).desc(), F.col(dim))
-    shares = top.select(dim, metric, (F.col(metric) / F.sum(metric).over(Window.partitionBy())).alias("_s"))
-    shares = shares.select(dim, metric, round_half_even(F.col("_s") * 100.0, 2).alias("slice_pct"))
+    shares = top.select(dim, metric, (F.lit(100.0) * F.col(metric) / F.sum(metric).over(Window.partitionBy())).alias("_s"))
+    shares = shares.select(dim, metric, round_half_even(F.col("_s"), 2).alias("slice_pct"))
     return shares.select(
         F.row_number().over(w).alias("posicion"), dim, metric, "slice_pct",
         F.sum("slice_pct").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("cumulative_pct"),

@@ -58,7 +58,7 @@ def trend_auto(df: DataFrame, date_col: str, metric: str, out_metric: str | None
 
 def _change(a: Column, b: Column) -> Column:
     """100*(b-a)/a rounded to 2 decimals, 0 when a is 0."""
-    return F.when(a == 0, F.lit(0.0)).otherwise(round_half_even((b - a) / a * 100.0, 2))
+    return F.when(a == 0, F.lit(0.0)).otherwise(round_half_even(F.lit(100.0) * (b - a) / a, 2))
 
 
 def trend_report(periods: DataFrame, metric: str) -> DataFrame:
@@ -126,7 +126,7 @@ def period_drivers(df: DataFrame, date_col: str, metric: str, dim: str, pair: Da
         F.coalesce(F.sum(F.when(F.col("_p") == F.col("latest_period"), F.col("_m"))), F.lit(0.0)).alias("actual"),
     ).withColumn("variacion", F.col("actual") - F.col("anterior"))
     grouped = grouped.withColumn(
-        "variacion_pct", F.when(F.col("anterior") != 0, round_half_even(F.col("variacion") / F.col("anterior") * 100.0, 2))
+        "variacion_pct", F.when(F.col("anterior") != 0, round_half_even(F.lit(100.0) * F.col("variacion") / F.col("anterior"), 2))
     )
     # the label set grows with the dimension's cardinality, so positions come
     # from range-bucketed numbering rather than one unpartitioned window

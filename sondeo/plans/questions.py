@@ -170,6 +170,6 @@ def intent_model_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of held-out labelled questions whose predicted intent matches."""
     q = questions(spark, tables_dir)
     pred = intent_model(spark, tables_dir)
-    test = q.where(F.col("intent_label").isNotNull() & held_out(F.col("question_id"))).select("question_id", "intent_label")
+    test = q.where(F.col("intent_label").isNotNull() & held_out(F.col("text"))).select("question_id", "intent_label")
     j = test.join(pred, "question_id")
     return j.agg(F.count(F.lit(1)).alias("held_out"), F.avg((F.col("intent") == F.col("intent_label")).cast("double")).alias("accuracy"))

@@ -17,14 +17,13 @@ def shared_dir(spark: SparkSession) -> str:
 
     Checkpoints, streaming state and written tables live there so that a lost
     executor (or a restarted job) finds them again.  Without that setting the
-    job falls back to a folder inside the SQL warehouse, never to a
-    machine-local temporary folder.
+    job works inside the SQL warehouse folder.  On a cluster either setting
+    must name storage that every machine reaches.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
-        # the warehouse folder is the other location every executor shares
         warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
         if not warehouse:
             raise ValueError("spark.checkpoint.dir is not set; point it at a shared folder")

@@ -24,7 +24,7 @@ from ..functions.text import WS_CLASS
 
 DELIMITERS = [",", ";", "\t", "|"]
 BOM = "\ufeff"
-LINE_BREAK = "\\r\\n|[\\n\\r\\x0B\\x0C\\x1C-\\x1E\\x85\\u2028\\u2029]"
+LINE_BREAK = "\\r\\n|\\n|\\r"
 
 
 def file_kind(name: Column) -> Column:
@@ -79,18 +79,21 @@ def delimiter_per_file(texts: DataFrame, sample_lines: int = 20, agreement: floa
         "file_id", F.when(pick.isNotNull(), F.element_at(names, (pick + 1).cast("int"))).alias("delimiter"))
 
 
+# A quote opens a quoted field only at the field's start.
+QUOTED = '"[^"]*+(?:""[^"]*+)*+'
+
+
 def _token_pattern(delimiter: str | None) -> str:
-    """One CSV field with its terminator: a quoted field (doubled quotes
-    inside) or an unquoted one, then the delimiter or a line break.  Loops
-    are unrolled and possessive so long fields cost linear time."""
-    if delimiter is None:
-        d_class, d_alt = "", ""
-    else:
-        esc = "\\t" if delimiter == "\t" else "\\" + delimiter if delimiter == "|" else delimiter
-        d_class, d_alt = esc, esc + "|"
-    quoted = '"[^"]*+(?:""[^"]*+)*+"'
-    bare = '[^"' + d_class + '\\r\\n]*+(?:\\r(?!\\n)[^"' + d_class + '\\r\\n]*+)*+'
-    return "(?:" + quoted + "|" + bare + ")(?:" + d_alt + "\\r?\\n)"
+    """One CSV field with its terminator, the delimiter or a line break.
+
+    Text after a closing quote belongs to the field, a quote inside a bare
+    field is ordinary text, and a quote that is never closed takes the rest of
+    the text.  Loops are possessive, so long fields cost linear time.
+    """
+    stop = {None: "", "\t": "\\t", "|": "\\|"}.get(delimiter, delimiter)
+    rest = "[^" + stop + "\\r\\n]*+(?:\\r(?!\\n)[^" + stop + "\\r\\n]*+)*+"
+    end = "(?:" + (stop + "|" if stop else "") + "\\r?\\n)"
+    return '(?:(?!")' + rest + "|" + QUOTED + '"' + rest + ")" + end + "|" + QUOTED + "\\z"
 
 
 TOKEN_PATTERNS = {d: _token_pattern(d) for d in DELIMITERS}
@@ -114,8 +117,11 @@ def csv_fields(decoded: DataFrame) -> DataFrame:
     is_end = F.col("t").endswith("\n")
     body = F.when(is_end, F.regexp_replace(F.col("t"), "\\r?\\n$", "")).otherwise(F.expr("substring(t, 1, char_length(t) - 1)"))
     fields = fields.select("file_id", "pos", is_end.alias("_end"), body.alias("_f"))
-    quoted = F.col("_f").startswith('"') & F.col("_f").endswith('"') & (F.char_length("_f") >= 2)
-    value = F.when(quoted, F.replace(F.expr("substring(_f, 2, char_length(_f) - 2)"), F.lit('""'), F.lit('"'))).otherwise(F.col("_f"))
+    inside = F.regexp_extract("_f", "^(" + QUOTED + ")", 1)
+    after = F.expr("substring(_f, char_length(_in) + 2)")
+    fields = fields.withColumn("_in", F.when(F.col("_f").startswith('"'), inside))
+    value = F.when(F.col("_in").isNotNull(), F.concat(
+        F.replace(F.expr("substring(_in, 2)"), F.lit('""'), F.lit('"')), after)).otherwise(F.col("_f"))
     fields = fields.select("file_id", "pos", "_end", value.alias("value"))
     w = Window.partitionBy("file_id").orderBy("pos")
     fields = fields.withColumn("_rec", F.coalesce(F.sum(F.col("_end").cast("int")).over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
@@ -138,8 +144,8 @@ def csv_cells(fields: DataFrame) -> DataFrame:
 
 
 def split_lines(text: Column) -> Column:
-    """Lines of a text (LF, CRLF, CR and the other Unicode line breaks);
-    a final line break does not open an empty last line."""
+    """Lines of a text, split on LF, CRLF or CR; a final line break does not
+    open an empty last line."""
     body = F.regexp_replace(text, "(" + LINE_BREAK + ")$", "")
     return F.when(text == "", F.array().cast("array<string>")).otherwise(F.split(body, LINE_BREAK))
 
@@ -179,9 +185,9 @@ def reindent_json(text: str | None) -> tuple[bool, str | None]:
         return False, None
     try:
         value = json.loads(text, parse_int=_Number, parse_float=_Number, parse_constant=_Number, object_pairs_hook=dict)
-    except ValueError:
+        return True, _emit(value, 0)
+    except (ValueError, RecursionError):  # nested too deeply to read counts as invalid
         return False, text
-    return True, _emit(value, 0)
 
 
 @F.pandas_udf(T.StructType([T.StructField("valid", T.BooleanType()), T.StructField("text", T.StringType())]))

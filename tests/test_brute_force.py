@@ -8,12 +8,12 @@ import io
 import math
 import os
 import re
-import unicodedata
 
 import numpy as np
 import pandas as pd
 import pytest
 
+from normal_form import normal_form
 from sondeo.plans import revenue as R
 from sondeo.plans import tickets as Tk
 from sondeo.plans import uploads as U
@@ -24,12 +24,6 @@ def tables(data_dir):
     return os.path.join(data_dir, "sf0.001")
 
 
-def normal_form(v):
-    t = unicodedata.normalize("NFKD", str(v or "").strip().lower())
-    t = "".join(c for c in t if not unicodedata.combining(c))
-    return re.sub(r"\s+", " ", re.sub(r"[^a-z0-9]+", " ", t)).strip()
-
-
 def test_word_frequency(spark, tables):
     df = pd.read_parquet(f"{tables}/revenue_records.parquet")
     stop, counts = set(R.STOP_WORDS), {}

@@ -3,22 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
-import re
-import unicodedata
 
 from pyspark.sql import functions as F
 
+from normal_form import normal_form
 from sondeo.functions.dates import parse_mixed_date, period_label
 from sondeo.functions.numbers import anglo_reading, format_amount, latin_reading, pct
 from sondeo.functions.text import clip_text, group_label, normalize_text
 
 
-def python_normal_form(v):
-    t = unicodedata.normalize("NFKD", str(v or "").strip().lower())
-    t = "".join(c for c in t if not unicodedata.combining(c))
-    return re.sub(r"\s+", " ", re.sub(r"[^a-z0-9]+", " ", t)).strip()
-
-
 def test_normalize_text_examples(spark):
     rows = [("Ñandú Ölç ß ﬁ ½ x² Ø ﬀ",), ("Straße",), ("snake_case-Id",), ("Æon",), ("  ",), (None,), ("😀 Hola!!",),
             ("İstanbul ǅ ⅓ №5",), ("México",)]
@@ -26,7 +19,7 @@ def test_normalize_text_examples(spark):
     expect = {"Ñandú Ölç ß ﬁ ½ x² Ø ﬀ": "nandu olc fi 1 2 x2 ff", "Straße": "stra e", "snake_case-Id": "snake case id",
               "Æon": "on", "  ": "", None: "", "😀 Hola!!": "hola", "México": "mexico"}
     for r in got:
-        assert r.n == python_normal_form(r.t)
+        assert r.n == normal_form(r.t)
         if r.t in expect:
             assert r.n == expect[r.t]
 
@@ -37,7 +30,7 @@ def test_normalize_text_matches_python_on_all_codepoints(spark):
              if not (0xD800 <= c <= 0xDFFF)]
     rows = [("a" + ch + "b",) for ch in chars]
     got = spark.createDataFrame(rows, "t string").select("t", normalize_text(F.col("t")).alias("n")).collect()
-    bad = [(r.t, r.n, python_normal_form(r.t)) for r in got if r.n != python_normal_form(r.t)]
+    bad = [(r.t, r.n, normal_form(r.t)) for r in got if r.n != normal_form(r.t)]
     assert not bad, bad[:10]
 
 
@@ -88,3 +81,8 @@ def test_pct_and_amounts(spark):
     got = df.select(pct(F.col("p"), F.col("t")).alias("s"), format_amount(F.col("p")).alias("f")).collect()
     assert got[0].s == 33.33 and got[1].s == 0.0
     assert [r.f for r in got[2:]] == ["2.50B", "1.23K", "12.35", "999.50"]
+
+
+def test_pct_multiplies_before_it_divides(spark):
+    row = spark.range(1).select(pct(F.lit(23), F.lit(160)).alias("p")).first()
+    assert row.p == 14.38

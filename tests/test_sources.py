@@ -40,6 +40,26 @@ def test_csv_quotes_crlf_and_empty_lines(spark):
     assert fields_of(spark, "only one column\nsecond line\n", None) == [["only one column"], ["second line"]]
 
 
+def test_csv_keeps_every_character_around_quotes(spark):
+    # made-up records with quotes out of place
+    assert fields_of(spark, '5" pipe,3\n"abc"def,4\n', ",") == [['5" pipe', "3"], ["abcdef", "4"]]
+    assert fields_of(spark, 'a,"say ""hi"", ok" x,b\n', ",") == [["a", 'say "hi", ok x', "b"]]
+    assert fields_of(spark, 'a,b\n1,"never closed, 2\n3,4', ",") == [["a", "b"], ["1", "never closed, 2\n3,4"]]
+    assert fields_of(spark, 'x""y|""|"|"\n', "|") == [['x""y', "", "|"]]
+
+
+def test_dates_may_begin_late_in_a_column(spark):
+    from sondeo.operators.cells import type_columns
+    rows = [(1, 1, "cuando", k, "pendiente" if k < 250 else f"2025-03-{k % 28 + 1:02d}") for k in range(1500)]
+    cells = spark.createDataFrame(rows, "file_id long, col_no int, name string, row_no long, value string")
+    assert [r.kind for r in type_columns(cells, ["file_id"])[0].collect()] == ["date"]
+
+
+def test_json_nested_too_deeply_stays_as_it_is():
+    deep = "[" * 200_000 + "]" * 200_000
+    assert up.reindent_json(deep) == (False, deep)
+
+
 def test_delimiter_votes(spark):
     texts = [(1, "a;b;c\n1;2,5;3\n4;5;6\n"), (2, 'a,b\n"x;y",1\n"z;w",2\n'), (3, "just text\nmore text"),
              (4, "a|b\n1|2\n3|4|5\n6|7\n8|9\n"), (5, "")]
@@ -58,9 +78,9 @@ def test_json_reindent_keeps_order_and_numbers():
 
 
 def test_document_lines(spark):
-    df = spark.createDataFrame([("a\r\nb\rc\n\n d \n",), ("",)], "t string")
+    df = spark.createDataFrame([("a\r\nb\rc\n\n d \n",), ("",), ("a\x0cb\u2028c",)], "t string")
     got = [r.l for r in df.select(up.split_lines(F.col("t")).alias("l")).collect()]
-    assert got == [["a", "b", "c", "", " d "], []]
+    assert got == [["a", "b", "c", "", " d "], [], ["a\x0cb\u2028c"]]
 
 
 def grid_rows():

@@ -36,3 +36,16 @@ def test_question_rules(spark):
     ).orderBy("id").collect()
     for r, q in zip(got, QUESTIONS):
         assert (r.intent, r.small, r.req, r.n, r.gran, r.chart, r.overview) == q[1:], (q[0], tuple(r))
+
+
+def test_intents_agree_with_the_analyst(spark, data_dir):
+    rows = spark.read.parquet(f"{data_dir}/sf0.01/questions.parquet").where(
+        "intent_label IS NOT NULL AND intent_label NOT IN ('document', 'workbook')")
+    agree = rows.select((tagging.intent(normalize_text(F.col("text"))) == F.col("intent_label")).cast("double").alias("same"))
+    assert agree.agg(F.avg("same")).first()[0] >= 0.9
+
+
+def test_learned_intents_hold_out_enough_texts(spark, data_dir):
+    from sondeo.operators.intent import held_out
+    rows = spark.read.parquet(f"{data_dir}/sf0.01/questions.parquet").where("intent_label IS NOT NULL")
+    assert rows.agg(F.avg(held_out(F.col("text")).cast("double"))).first()[0] >= 0.2
