@@ -86,7 +86,7 @@ def fit(texts: list[str | None], languages: list[str], words: int = 30_000, gram
 
     def rows(counts: dict[str, Counter], most: int, least: int) -> dict[str, int]:
         kept = sorted(set(chain.from_iterable((w for w, n in c.most_common(most) if n >= least) for c in counts.values())))
-        freq = np.array([[counts[name][w] for name in names] for w in kept], np.float64).reshape(-1, len(names)) + 0.5
+        freq = np.array([[counts[name][w] for name in names] for w in kept], np.float64).reshape(len(kept), len(names)) + 0.5
         totals = np.array([sum(counts[name].values()) + 0.5 * len(kept) + 1 for name in names])
         start = sum(map(len, tables))
         tables.append(np.log(freq / totals))
