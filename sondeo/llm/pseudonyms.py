@@ -22,12 +22,12 @@ FORMATS = re.compile(r"""
     (?P<email>(?<![\w.+-])[\w.+-]+@(?:[\w-]+\.)+[A-Za-z]{2,}(?![\w-]))
   | (?P<secret>\b(?:AKIA[0-9A-Z]{16}|gh[pousr]_\w{20,}|sk-[\w-]{16,})\b
       |(?i:\b(?:password|passwd|pwd|token|secret|api[_-]?key)\b["']?\s*[=:]\s*["']?)[^\s"',;]{6,})
-  | (?P<iban>\b[A-Z]{2}\d{2}(?:[ ]?[A-Z0-9]{4}){2,7}(?:[ ]?[A-Z0-9]{1,3})?\b)
-  | (?P<date>(?<![\w./-])(?:(?:19|20)\d\d(?P<s1>[-/.])\d{1,2}(?P=s1)\d{1,2}|\d{1,2}(?P<s2>[-/.])\d{1,2}(?P=s2)(?:19|20)\d\d)(?![\w/-]|[.]\d))
-  | (?P<address>(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w]|[.]\d))
-  | (?P<phone>(?<![\w+])(?:\+\d{1,3}[ .-]?\(\d{1,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}|\+\d{1,3}(?:[ .-]?\d{2,4}){2,4}|\(\d{3}\)[ ]?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4})(?!\w))
-  | (?P<social>(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-]))
-  | (?P<card>(?<!\w)\d(?:[ -]?\d){12,18}(?!\w))
+  | (?P<iban>\b[A-Z]{2}[0-9]{2}(?:[ ]?[A-Z0-9]{4}){2,7}(?:[ ]?[A-Z0-9]{1,3})?\b)
+  | (?P<date>(?<![\w./-])(?:(?:19|20)[0-9]{2}(?P<s1>[-/.])[0-9]{1,2}(?P=s1)[0-9]{1,2}|[0-9]{1,2}(?P<s2>[-/.])[0-9]{1,2}(?P=s2)(?:19|20)[0-9]{2})(?![\w/-]|[.][0-9]))
+  | (?P<address>(?<![\w.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![\w]|[.][0-9]))
+  | (?P<phone>(?<![\w+])(?:\+[0-9]{1,3}[ .-]?\([0-9]{1,4}\)[ .-]?[0-9]{3,4}[ .-]?[0-9]{3,4}|\+[0-9]{1,3}(?:[ .-]?[0-9]{2,4}){2,4}|\([0-9]{3}\)[ ]?[0-9]{3}[ .-][0-9]{4}|[0-9]{3}[.-][0-9]{3}[.-][0-9]{4})(?!\w))
+  | (?P<social>(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-]))
+  | (?P<card>(?<!\w)(?:[0-9]{13,19}|[0-9]{4}(?P<s3>[ -])[0-9]{4}(?P=s3)[0-9]{4}(?P=s3)[0-9]{4}|[0-9]{4}(?P<s4>[ -])[0-9]{6}(?P=s4)[0-9]{5})(?!\w))
 """, re.VERBOSE)
 
 
@@ -80,18 +80,19 @@ def _luhn(digits: str) -> int:
 def _refill(shape: str, digits: str) -> str:
     """The digits in the places that the digits of ``shape`` have."""
     left = iter(digits)
-    return "".join(next(left) if c.isdigit() else c for c in shape)
+    return "".join(next(left) if c in DIGITS else c for c in shape)
 
 
 def _numbers(text: str) -> str:
     return "".join(c for c in text if c in DIGITS)
 
 
-def _card(text: str, key: bytes) -> str:
-    """Valid numbers stay valid; the last digit of a mistyped one keeps its error."""
+def _card(text: str, key: bytes) -> str | None:
     digits = _numbers(text)
+    if _luhn(digits):
+        return None
     body = permute_text(digits[:-1], key, b"card")
-    return _refill(text, body + str((_luhn(digits) - _luhn(body + "0")) % 10))
+    return _refill(text, body + str(-_luhn(body + "0") % 10))
 
 
 def _iban_rest(text: str) -> int:
@@ -133,7 +134,7 @@ def _address(text: str, key: bytes) -> str | None:
 
 def _phone(text: str, key: bytes) -> str | None:
     """Keeps the country code, so that the number stays one of its country."""
-    country = re.match(r"\+\d{1,3}(?=[ .(-])", text)
+    country = re.match(r"\+[0-9]{1,3}(?=[ .(-])", text)
     rest = text[country.end():] if country else text
     if not 7 <= len(_numbers(text)) <= 15:
         return None
@@ -161,15 +162,17 @@ MAKERS: dict[str, Callable[[str, bytes], str | None]] = {
 def pseudonymise(text: str | None, key: bytes) -> tuple[str | None, list[tuple[str, int, int]]]:
     """The text with personal data replaced, and each ``(kind, start, end)`` in the new text.
 
-    Values that fail their format's validation, such as the 31st of February,
-    stay as they are.  Equal values get equal pseudonyms everywhere.
+    Values that fail their format's validation, such as the 31st of February or
+    a card number with a wrong check digit, stay as they are, and the search goes
+    on inside them.  Equal values get equal pseudonyms everywhere.
     """
     if not text:
         return text, []
-    parts, spans, end, size = [], [], 0, 0
-    for match in FORMATS.finditer(text):
+    parts, spans, end, size, start = [], [], 0, 0, 0
+    while match := FORMATS.search(text, start):
         kind = next(k for k in MAKERS if match[k] is not None)
         made = MAKERS[kind](match[0], key)
+        start = match.start() + 1 if made is None else match.end()
         if made is None:
             continue
         parts += [text[end:match.start()], made]

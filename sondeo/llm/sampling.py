@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+DRAWS = 1 << 62  # fine enough for a few rows out of any number
+
 
 def in_fold(key: Column, folds: int, fold: int) -> Column:
     """Whether crc32 of the key as text leaves the remainder ``fold``; false for null."""
@@ -18,13 +20,14 @@ def bounded_sample(rows: DataFrame, label: str, per_label: int, key: str = "doc_
     label are never chosen.
     """
     counts = {r[0]: r[1] for r in rows.where(F.col(label).isNotNull()).groupBy(label).count().collect()}
-    draw = F.pmod(F.xxhash64(key), F.lit(1_000_000))
+    draw = F.shiftrightunsigned(F.xxhash64(key), 2)
     chosen = F.lit(False)
     for value, count in counts.items():
-        chosen = chosen | ((F.col(label) == F.lit(value)) & (draw < min(1_000_000, per_label * 1_000_000 // count)))
+        chosen = chosen | ((F.col(label) == F.lit(value)) & (draw < min(DRAWS, per_label * DRAWS // count)))
     return rows.where(chosen)
 
 
 def share_of(rows: DataFrame, label: str) -> float:
     """Share of label 1 among non-null labels; one half without labels."""
-    return rows.agg(F.avg(label)).first()[0] or 0.5
+    share = rows.agg(F.avg(label)).first()[0]
+    return 0.5 if share is None else share

@@ -75,6 +75,9 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert pseudonyms._luhn(card.replace(" ", "")) == 0 and [len(p) for p in card.split()] == [4] * 4
     assert date.fromisoformat(day) and pseudonyms._iban_rest(iban) == 1
     assert pseudonyms.pseudonymise("again 2001-02-28", b"key")[0] == f"again {day}"
+    mistyped = "4111111111111112 ١٢٣-٤٥-٦٧٨٩ 1234567890123"
+    assert pseudonyms.pseudonymise(mistyped, b"key") == (mistyped, [])
+    assert pseudonyms.pseudonymise("12 4111111111111111 34", b"key")[1] == [("card", 3, 19)]
     assert len({pseudonyms.permute(k, 777, b"key") for k in range(777)}) == 777
     assert sorted(pseudonyms.permute_text(f"{k:03d}", b"k", b"") for k in range(1000)) == [f"{k:03d}" for k in range(1000)]
     rows = spark.createDataFrame([(None,), ("",), ("clean text, v1.2.3",)], "text string")

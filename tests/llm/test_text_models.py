@@ -7,6 +7,7 @@ import random
 from pyspark.sql import functions as F
 
 from sondeo.llm import language, likelihood, quality, toxicity
+from sondeo.llm.sampling import bounded_sample, share_of
 
 ENGLISH = "the cat and the dog are in the house with a small green garden near the river".split()
 SPANISH = "el gato y el perro viven en la casa con un jardin verde cerca del rio".split()
@@ -78,3 +79,11 @@ def test_likelihood_prefers_word_order_of_the_corpus(spark):
     assert count == len(words) and shuffled < ordered < 0
     assert empty == null == (0.0, 0)
     assert list(likelihood.train(docs.limit(0)).scores(["new words"]))[0][1] == 2
+
+
+def test_samples_stay_bounded_for_any_number_of_rows(spark):
+    rows = spark.range(40_000).selectExpr("id AS doc_id", "CAST(id % 4 = 0 AS int) AS label")
+    counts = {r.label: r["count"] for r in bounded_sample(rows, "label", 500).groupBy("label").count().collect()}
+    assert all(400 < counts[label] < 600 for label in (0, 1))
+    assert bounded_sample(rows, "label", 50_000).count() == 40_000
+    assert share_of(rows.where("label = 0"), "label") == 0 and share_of(rows.limit(0), "label") == 0.5
