@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 
 def dense_position(df: DataFrame, order: list[Column], bucket_key: Column, name: str = "n", start: int = 1,
-                   buckets: int = 64, groups: list[str] | None = None) -> DataFrame:
+                   buckets: int = 64, groups: list[str] | None = None,
+                   weight: str | None = None) -> DataFrame:
     """Add every row's position in ``order`` (``start``, start+1, ...), counted
     separately within each combination of ``groups`` when given.
 
@@ -17,7 +18,8 @@ def dense_position(df: DataFrame, order: list[Column], bucket_key: Column, name:
     rows are numbered inside their range by a window partitioned by range, so
     no task holds more than one range, and each range's offset comes from a
     broadcast-sized table of range counts.  Equal bucket keys share a range,
-    so ties are ordered by the rest of ``order``.
+    so ties are ordered by the rest of ``order``.  A row stands for ``weight``
+    positions, of which it gets the first; without it, for one.
     """
     groups = groups or []
     probs = [i / buckets for i in range(1, buckets)]
@@ -25,13 +27,15 @@ def dense_position(df: DataFrame, order: list[Column], bucket_key: Column, name:
     bounds = keyed.groupBy(*groups).agg(F.array_distinct(F.percentile_approx("_bk", probs, 10000)).alias("_bounds"))
     joined = keyed.join(F.broadcast(bounds), groups) if groups else keyed.crossJoin(F.broadcast(bounds))
     tagged = joined.withColumn("_bucket", F.size(F.filter(F.col("_bounds"), lambda b: b < F.col("_bk")))).drop("_bounds")
-    counts = tagged.groupBy(*groups, "_bucket").agg(F.count(F.lit(1)).alias("_cnt"))
+    counts = tagged.groupBy(*groups, "_bucket").agg(F.sum(F.col(weight) if weight else F.lit(1)).alias("_cnt"))
     offsets = counts.select(
         *groups, "_bucket",
         F.coalesce(F.sum("_cnt").over(Window.partitionBy(*groups).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)),
                    F.lit(0)).alias("_off"),
     )
-    numbered = tagged.withColumn("_rn", F.row_number().over(Window.partitionBy(*groups, "_bucket").orderBy(*order)))
+    inside = Window.partitionBy(*groups, "_bucket").orderBy(*order)
+    before = inside.rowsBetween(Window.unboundedPreceding, -1)
+    numbered = tagged.withColumn("_rn", F.coalesce(F.sum(weight).over(before), F.lit(0)) + 1 if weight else F.row_number().over(inside))
     return (
         numbered.join(F.broadcast(offsets), [*groups, "_bucket"])
         .withColumn(name, (F.col("_off") + F.col("_rn") - 1 + start).cast("long"))

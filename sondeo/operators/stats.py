@@ -25,8 +25,8 @@ def exact_median(values: DataFrame, col: str, accuracy: int = 100000, groups: li
     An approximate quantile pass brackets the middle ranks (rank error at
     most 1/accuracy, the bracket is three times wider on each side), a second
     pass counts the values below the bracket, and only the values inside it
-    (about 6/accuracy of all) are numbered, range by range, to pick the
-    exact middle ones.
+    are counted.  Each different value there stands for as many positions as
+    it has rows, so a value that half the rows share is a single row here.
     """
     groups = groups or []
     v = values.select(*groups, F.col(col).alias("_v")).where(F.col("_v").isNotNull())
@@ -37,12 +37,14 @@ def exact_median(values: DataFrame, col: str, accuracy: int = 100000, groups: li
                    F.floor((F.col("_n") - 1) / 2).alias("_k1"), F.ceil((F.col("_n") - 1) / 2).alias("_k2"))
     tagged = v.join(F.broadcast(st), groups) if groups else v.crossJoin(F.broadcast(st))
     below = tagged.groupBy(*groups).agg(F.count_if(F.col("_v") < F.col("_lo")).alias("_below"))
-    cand = tagged.where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))).select(*groups, "_v")
-    numbered = dense_position(cand, [F.col("_v")], F.col("_v"), "_pos", start=0, groups=groups)
+    cand = tagged.where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
+    distinct = cand.groupBy(*groups, "_v").agg(F.count("_v").alias("_c"))
+    numbered = dense_position(distinct, [F.col("_v")], F.col("_v"), "_pos", start=0, groups=groups, weight="_c")
     targets = (st.join(below, groups) if groups else st.crossJoin(below)).select(
         *groups, (F.col("_k1") - F.col("_below")).alias("_t1"), (F.col("_k2") - F.col("_below")).alias("_t2"))
     picked = numbered.join(F.broadcast(targets), groups) if groups else numbered.crossJoin(F.broadcast(targets))
-    picked = picked.where((F.col("_pos") == F.col("_t1")) | (F.col("_pos") == F.col("_t2")))
+    last = F.col("_pos") + F.col("_c") - 1
+    picked = picked.where(F.col("_t1").between(F.col("_pos"), last) | F.col("_t2").between(F.col("_pos"), last))
     return picked.groupBy(*groups).agg(F.avg("_v").alias("median"))
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ..functions.dates import auto_granularity, period_label, whole_days
 from ..functions.numbers import clean_double, pct, round_half_even
 from ..functions.text import group_label
+from ..sources.tables import materialize
 from .ordering import dense_position
 
 
@@ -131,7 +132,7 @@ def period_drivers(df: DataFrame, date_col: str, metric: str, dim: str, pair: Da
     # the label set grows with the dimension's cardinality, so positions come
     # from range-bucketed numbering rather than one unpartitioned window
     order = [F.abs(F.col("variacion")).desc(), F.col(dim)]
-    ranked = dense_position(grouped, order, -F.abs(F.col("variacion")), "posicion")
+    ranked = dense_position(materialize(grouped), order, -F.abs(F.col("variacion")), "posicion")
     return ranked.select(F.col("posicion").cast("int").alias("posicion"), dim, "anterior", "actual", "variacion", "variacion_pct")
 
 

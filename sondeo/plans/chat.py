@@ -15,10 +15,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import period_label
-from ..functions.numbers import clean_double
+from ..functions.numbers import clean_double, round_half_even
 from ..functions.text import group_label
 from ..operators import profile as prof
 from ..operators import tagging, timeline
+from ..operators.stats import exact_median
 from ..sources.tables import materialize
 from . import questions as qplans
 from . import revenue as rplans
@@ -57,21 +58,46 @@ def group_rankings(df: DataFrame, dims: list[str], metrics: list[str], k: int =
 
 
 def metric_kpis(df: DataFrame, metrics: list[str]) -> DataFrame:
+    """metric, total, mean, median."""
     row = df.agg(*[f for m in metrics for f in (F.sum(clean_double(F.col(m))).alias(f"s_{m}"), F.avg(clean_double(F.col(m))).alias(f"a_{m}"))])
-    return row.select(F.explode(F.array(*[
+    kpis = row.select(F.explode(F.array(*[
         F.struct(F.lit(m).alias("metric"), F.col(f"s_{m}").alias("total"), F.col(f"a_{m}").alias("mean")) for m in metrics])).alias("k")).select("k.*")
+    values = df.select(F.explode(F.array(*[F.struct(F.lit(m).alias("metric"), clean_double(F.col(m)).alias("v")) for m in metrics])).alias("x"))
+    return kpis.join(exact_median(values.select("x.*"), "v", groups=["metric"]), "metric", "left")
 
 
-def metric_trends(df: DataFrame, metrics: list[str], date_col: str = "fecha") -> DataFrame:
-    """metric, latest_period, latest_total, delta (latest minus previous)."""
+def period_totals(df: DataFrame, metrics: list[str], date_col: str = "fecha") -> DataFrame:
+    """periodo, metric, v: every metric's total of every period."""
     g = timeline.granularity_frame(df, date_col, "ingresos")
     dated = df.where(F.col(date_col).isNotNull()).crossJoin(F.broadcast(g))
     per = dated.groupBy(period_label(F.col(date_col), F.col("granularity")).alias("periodo")).agg(
         *[F.sum(clean_double(F.col(m))).alias(m) for m in metrics])
-    long = per.select("periodo", F.explode(F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).alias("v")) for m in metrics])).alias("x")).select(
+    return per.select("periodo", F.explode(F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).alias("v")) for m in metrics])).alias("x")).select(
         "periodo", "x.metric", "x.v").where(F.col("v").isNotNull())
+
+
+def metric_anomalies(totals: DataFrame, threshold: float = 1.3, limit: int = 10, fallback: int = 5) -> DataFrame:
+    """metric, periods (most unusual first), z_score of the first one.
+
+    Periods at least ``threshold`` standard deviations from the metric's mean;
+    where there is none, the periods with the largest totals.  A metric whose
+    totals are all equal has no row.
+    """
+    w = Window.partitionBy("metric")
+    sd = F.stddev_pop("v").over(w)
+    scored = totals.withColumn("_z", round_half_even((F.col("v") - F.avg("v").over(w)) / F.when(sd > 0, sd), 2))
+    scored = scored.where(F.col("_z").isNotNull())
+    unusual = F.array_sort(F.collect_list(F.when(F.abs("_z") >= threshold, F.struct(-F.abs("_z"), "periodo", "_z"))))
+    largest = F.array_sort(F.collect_list(F.struct(-F.col("v"), "periodo", "_z")))
+    return scored.groupBy("metric").agg(unusual.alias("_u"), largest.alias("_l")).select(
+        "metric", F.when(F.size("_u") > 0, F.slice("_u.periodo", 1, limit)).otherwise(F.slice("_l.periodo", 1, fallback)).alias("periods"),
+        F.when(F.size("_u") > 0, F.get("_u._z", F.lit(0))).otherwise(F.get("_l._z", F.lit(0))).alias("z_score"))
+
+
+def metric_trends(totals: DataFrame) -> DataFrame:
+    """metric, latest_period, latest_total, delta (latest minus previous)."""
     w = Window.partitionBy("metric").orderBy(F.col("periodo").desc())
-    last = long.withColumn("_i", F.row_number().over(w)).where(F.col("_i") <= 2)
+    last = totals.withColumn("_i", F.row_number().over(w)).where(F.col("_i") <= 2)
     return last.groupBy("metric").agg(
         F.max_by("periodo", -F.col("_i")).alias("latest_period"), F.max_by("v", -F.col("_i")).alias("latest_total"),
         (F.max_by("v", -F.col("_i")) - F.max(F.when(F.col("_i") == 2, F.col("v")))).alias("delta"))
@@ -101,15 +127,20 @@ def chat_question_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
     kpis = materialize(metric_kpis(rev, metrics))
     kpi_q = table_q.where(F.col("intent").isin("total", "average", "summary", "distribution")).join(F.broadcast(kpis), "metric")
     kpi_answers = kpi_q.select("question_id", F.lit(None).cast("array<string>").alias("items"), F.col("metric").alias("headline"),
-                               F.when(F.col("intent") == "total", F.col("total")).otherwise(F.col("mean")).alias("value"),
+                               F.when(F.col("intent").isin("total", "summary"), F.col("total")).when(F.col("intent") == "distribution", F.col("median"))
+                               .otherwise(F.col("mean")).alias("value"),
                                F.lit("kpi").alias("kind"))
 
-    trends = materialize(metric_trends(rev, metrics))
-    trend_q = table_q.where(F.col("intent").isin("trend", "change", "anomalies")).join(F.broadcast(trends), "metric")
+    totals = materialize(period_totals(rev, metrics))
+    unusual = table_q.where("intent = 'anomalies'").join(F.broadcast(metric_anomalies(totals)), "metric")
+    anomaly_answers = unusual.select("question_id", F.col("periods").alias("items"), F.get("periods", F.lit(0)).alias("headline"),
+                                     F.col("z_score").alias("value"), F.lit("anomalies").alias("kind"))
+    trends = materialize(metric_trends(totals))
+    trend_q = table_q.where(F.col("intent").isin("trend", "change")).join(F.broadcast(trends), "metric")
     trend_answers = trend_q.select("question_id", F.array(F.col("latest_period")).alias("items"), F.col("latest_period").alias("headline"),
                                    F.col("delta").alias("value"), F.lit("trend").alias("kind"))
 
-    risk_top = rplans.risk_by_account(spark, tables_dir).orderBy("posicion").limit(5)
+    risk_top = rplans.risk_by_account(spark, tables_dir).orderBy("posicion").limit(MAX_N)
     risk_row = risk_top.agg(F.transform(F.array_sort(F.collect_list(F.struct("posicion", "cliente"))), lambda s: s["cliente"]).alias("items"),
                             F.min_by("cliente", "posicion").alias("headline"), F.min_by("puntaje_riesgo", "posicion").alias("value"))
     corr_row = rplans.correlation_pairs(spark, tables_dir).where("posicion = 1").select(
@@ -125,7 +156,8 @@ def chat_question_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
         .withColumn("kind", F.col("intent"))
     )
     fixed = materialize(fixed)
-    fixed_answers = table_q.join(F.broadcast(fixed), "intent").select("question_id", "items", "headline", "value", "kind")
+    asked = F.when(F.col("intent") == "risk", F.slice("items", 1, F.col("n"))).otherwise(F.col("items"))
+    fixed_answers = table_q.join(F.broadcast(fixed), "intent").select("question_id", asked.alias("items"), "headline", "value", "kind")
     n_cols = F.lit(len(rev.columns)).cast("double")
     other = table_q.where(F.col("intent").isin("profile", "file_assessment", "smalltalk")).select(
         "question_id", F.lit(None).cast("array<string>").alias("items"),
@@ -142,10 +174,10 @@ def chat_question_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.array_sort(F.collect_list("sheet_name")).alias("items"), F.max(F.when(F.col("active"), F.col("sheet_name"))).alias("headline"),
         F.count_if(F.col("status") == "dataset").cast("double").alias("value"))
     wb_sum = materialize(wb_sum)
-    wb_answers = q.join(F.broadcast(wb_sum), q["file_id"] == wb_sum["workbook_id"]).select(
+    wb_answers = q.join(wb_sum, q["file_id"] == wb_sum["workbook_id"]).select(
         "question_id", "items", "headline", "value", F.lit("workbook").alias("kind"))
 
-    answers = materialize(ranking_answers).unionByName(kpi_answers).unionByName(trend_answers).unionByName(fixed_answers) \
+    answers = materialize(ranking_answers).unionByName(kpi_answers).unionByName(trend_answers).unionByName(anomaly_answers).unionByName(fixed_answers) \
         .unionByName(other).unionByName(docs).unionByName(wb_answers)
     return (
         q.join(table_q.select("question_id", "metric", "dimension"), "question_id", "left")

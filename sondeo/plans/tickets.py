@@ -16,7 +16,7 @@ from ..functions.text import group_label
 from ..operators import ranking, stats
 from ..operators.ordering import count_below, dense_position
 from ..operators.typing import number_format_report, parse_date_column
-from ..sources.tables import new_output_dir, read_table
+from ..sources.tables import materialize, new_output_dir, read_table
 
 TABLE = "ticket_rows"
 TEXT_COLUMNS = ["ticket", "fecha", "cliente", "agente", "canal", "prioridad", "horas", "costo", "nps", "estado", "comentario"]
@@ -73,7 +73,7 @@ def ticket_cost_by_account(spark: SparkSession, tables_dir: str) -> DataFrame:
     grouped = ranking.group_sum_share(typed, "cliente", "costo")
     tickets_per = typed.groupBy(group_label(F.col("cliente")).alias("cliente")).agg(F.count(F.lit(1)).alias("tickets"))
     joined = grouped.join(tickets_per, "cliente")
-    ranked = dense_position(joined, [F.col("costo").desc(), F.col("cliente")], -F.col("costo"), "posicion")
+    ranked = dense_position(materialize(joined), [F.col("costo").desc(), F.col("cliente")], -F.col("costo"), "posicion")
     return ranked.select("posicion", "cliente", "costo", "participacion_pct", "tickets")
 
 

@@ -16,16 +16,16 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Checkpoints, streaming state and written tables live there so that a lost
-    executor (or a restarted job) finds them again.  Without that setting the
-    job works inside the SQL warehouse folder.  On a cluster either setting
-    must name storage that every machine reaches.
+    executor (or a restarted job) finds them again.  Without that setting a
+    job on one machine works inside the SQL warehouse folder; on a cluster it
+    fails, as that folder may be one machine's own.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
         warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
-        if not warehouse:
+        if not warehouse or not spark.sparkContext.master.startswith("local"):
             raise ValueError("spark.checkpoint.dir is not set; point it at a shared folder")
         path = warehouse.rstrip("/") + "/_sondeo_work"
     return path.rstrip("/")
