@@ -25,9 +25,11 @@ VOCABULARY = SIDE * SIDE
 RARE = 1024  # last ids of the vocabulary, shared by rare words of equal hash
 WIDTH = 3  # words looked at on each side
 DEPTH = 24  # size of a word's vector
-BLOCK, SKIP = 64, 32  # each round trains on one block of words in so many of every text
-BATCH = 8192  # words scored at a time
+STEP = 768  # words of the first training steps; later ones grow with what was learned
+BATCH = 8192  # words scored at a time, and of the largest training steps
 EDGE = VOCABULARY  # stands outside the text
+# For each place of the window, the words of a piece that have a neighbour there, and those neighbours.
+NEIGHBOURS = [(slice(k, None), slice(None, -k)) for k in range(WIDTH, 0, -1)] + [(slice(None, -k), slice(k, None)) for k in range(1, WIDTH + 1)]
 
 
 @dataclass
@@ -53,53 +55,82 @@ class WindowNetwork:
     def parameters(self) -> list[np.ndarray]:
         return [self.inputs, self.places, self.classes, self.members, self.biases]
 
-    def _hidden(self, around: np.ndarray) -> np.ndarray:
-        hidden = self.inputs[around[:, 0]] * self.places[0]
-        for k in range(1, 2 * WIDTH):
-            hidden += self.inputs[around[:, k]] * self.places[k]
+    def _hidden(self, vectors: np.ndarray) -> np.ndarray:
+        hidden = np.zeros_like(vectors)
+        for place, (word, near) in zip(self.places, NEIGHBOURS):
+            hidden[word] += vectors[near] * place
         return np.tanh(hidden)
 
-    def log_probabilities(self, words: np.ndarray, around: np.ndarray) -> np.ndarray:
-        """Log-probability of each word given the words around it."""
-        hidden, group = self._hidden(around), words // SIDE
-        result = _log_softmax(hidden @ self.classes + self.biases[0])[np.arange(len(words)), group]
-        order = np.argsort(group, kind="stable")
-        for part in np.split(order, np.flatnonzero(np.diff(group[order])) + 1):
-            if len(part):
-                logs = _log_softmax(hidden[part] @ self.members[group[part[0]]] + self.biases[1 + group[part[0]]])
-                result[part] += logs[np.arange(len(part)), words[part] % SIDE]
+    def log_probabilities(self, ids: np.ndarray) -> np.ndarray:
+        """Log-probability of each word of a piece of :func:`pieces` given the words around it."""
+        at = _predicted(ids)
+        order, runs = _runs(ids[at] // SIDE)
+        hidden, words = self._hidden(self.inputs[ids])[at[order]], ids[at[order]]
+        found = _log_share(_scores(hidden, self.classes, self.biases[0]), words // SIDE)
+        for group, part in runs:
+            found[part] += _log_share(_scores(hidden[part], self.members[group], self.biases[1 + group]), words[part] % SIDE)
+        result = np.empty_like(found)
+        result[order] = found
         return result
 
-    def learn(self, words: np.ndarray, around: np.ndarray, rate: float) -> None:
-        """One step of gradient ascent on the words' log-probabilities."""
-        hidden, group = self._hidden(around), words // SIDE
-        step = rate / len(words)
-        wrong = -np.exp(_log_softmax(hidden @ self.classes + self.biases[0]))
-        wrong[np.arange(len(words)), group] += 1
-        back = wrong @ self.classes.T
-        self.classes += step * hidden.T @ wrong
-        self.biases[0] += step * wrong.sum(0)
-        order = np.argsort(group, kind="stable")
-        for part in np.split(order, np.flatnonzero(np.diff(group[order])) + 1):
-            if len(part):
-                g = group[part[0]]
-                wrong = -np.exp(_log_softmax(hidden[part] @ self.members[g] + self.biases[1 + g]))
-                wrong[np.arange(len(part)), words[part] % SIDE] += 1
-                back[part] += wrong @ self.members[g].T
-                self.members[g] += step * hidden[part].T @ wrong
-                self.biases[1 + g] += step * wrong.sum(0)
-        back *= step * (1 - hidden * hidden)
-        seen = self.inputs[around]
-        pull = (back[:, None] * self.places).reshape(-1, DEPTH)
-        self.places += np.einsum("nd,nkd->kd", back, seen)
-        order = np.argsort(around, axis=None)
-        used, starts = np.unique(around.ravel()[order], return_index=True)
-        self.inputs[used] += np.add.reduceat(pull[order], starts)
-
-
-def _log_softmax(scores: np.ndarray) -> np.ndarray:
-    scores = scores - scores.max(1, keepdims=True)
-    return scores - np.log(np.exp(scores).sum(1, keepdims=True))
+    def learn(self, ids: np.ndarray, rate: float) -> int:
+        """One step of gradient ascent on the log-probabilities of a piece's words; returns their number."""
+        at = _predicted(ids)
+        order, runs = _runs(ids[at] // SIDE)
+        at, vectors = at[order], self.inputs[ids]
+        hidden, words = self._hidden(vectors)[at], ids[at]
+        step = np.float32(rate / max(STEP, len(words)))
+        wrong = _missing(_scores(hidden, self.classes, self.biases[0]), words // SIDE)
+        back = wrong.T @ self.classes.T
+        self.classes += step * (wrong @ hidden).T
+        self.biases[0] += step * wrong.sum(1)
+        for group, part in runs:
+            wrong = _missing(_scores(hidden[part], self.members[group], self.biases[1 + group]), words[part] % SIDE)
+            back[part] += wrong.T @ self.members[group].T
+            self.members[group] += step * (wrong @ hidden[part]).T
+            self.biases[1 + group] += step * wrong.sum(1)
+        pull, moved = np.zeros_like(vectors), np.zeros_like(vectors)
+        pull[at] = back * step * (1 - hidden * hidden)
+        for place, (word, near) in zip(self.places, NEIGHBOURS):
+            moved[near] += pull[word] * place
+            place += np.einsum("nd,nd->d", pull[word], vectors[near])
+        order, runs = _runs(ids)
+        self.inputs[[i for i, _ in runs]] += np.add.reduceat(moved[order], [part.start for _, part in runs])
+        return len(words)
+
+
+def _predicted(ids: np.ndarray) -> np.ndarray:
+    return WIDTH + np.flatnonzero(ids[WIDTH:-WIDTH] != EDGE)
+
+
+def _runs(values: np.ndarray) -> tuple[np.ndarray, list[tuple[int, slice]]]:
+    """The order that sorts ``values``, and where each value lies in it."""
+    order = np.argsort(values, kind="stable")
+    ordered = values[order]
+    starts = np.flatnonzero(np.concatenate([[len(values) > 0], ordered[1:] != ordered[:-1]])[:len(values)]).tolist()
+    return order, [(int(ordered[a]), slice(a, b)) for a, b in zip(starts, [*starts[1:], len(values)])]
+
+
+def _scores(hidden: np.ndarray, layer: np.ndarray, biases: np.ndarray) -> np.ndarray:
+    """One column of scores for each word, less its largest; sums over columns are the fast ones."""
+    scores = layer.T @ hidden.T
+    scores += biases[:, None]
+    scores -= scores.max(0)
+    return scores
+
+
+def _log_share(scores: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Log-probability of each word's right answer."""
+    chosen = scores[right, np.arange(len(right))]
+    return chosen - np.log(np.exp(scores, out=scores).sum(0))
+
+
+def _missing(scores: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """What each probability lacks: one minus it for the right answer, minus it for the others."""
+    wrong = np.exp(scores, out=scores)
+    wrong /= -wrong.sum(0)
+    wrong[right, np.arange(len(right))] += 1
+    return wrong
 
 
 def _split(text: str | None) -> list[bytes]:
@@ -112,13 +143,21 @@ def _rare(word: bytes) -> int:
 
 def word_ids(words: list[bytes], vocabulary: dict[bytes, int]) -> np.ndarray:
     """Ids of words; those outside the vocabulary share the rare ids."""
-    return np.fromiter((i if (i := vocabulary.get(w)) is not None else _rare(w) for w in words), np.int64, len(words))
+    return np.fromiter((i if (i := vocabulary.get(w)) is not None else _rare(w) for w in words), np.uint16, len(words))
 
 
-def windows(ids: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """The ``WIDTH`` ids on either side of each position."""
-    padded = np.concatenate([np.full(WIDTH, EDGE), ids, np.full(WIDTH, EDGE)])
-    return padded[at[:, None] + [k for k in range(2 * WIDTH + 1) if k != WIDTH]]
+def joined(texts: list[np.ndarray]) -> np.ndarray:
+    """Ids of all texts in one row, with ``WIDTH`` edges around each."""
+    edge = np.full(WIDTH, EDGE, np.uint16)
+    return np.concatenate([edge, *(part for t in texts for part in (t, edge))])
+
+
+def pieces(ids: np.ndarray, size: int) -> Iterator[np.ndarray]:
+    """Cut :func:`joined` ids into even pieces of ``size`` or somewhat more, each with the ``WIDTH`` ids on either side."""
+    inner = len(ids) - 2 * WIDTH
+    bounds = np.linspace(0, inner, max(1, inner // size) + 1).astype(np.int64).tolist()
+    for start, end in zip(bounds, bounds[1:]):
+        yield ids[start:end + 2 * WIDTH]
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
@@ -165,22 +204,17 @@ class Likelihood:
         if not texts:
             return
         sizes = np.array([len(t) for t in texts])
-        edge = np.full(WIDTH, EDGE)
-        ids = np.concatenate([part for t in texts for part in (edge, t)])
-        owner, at = np.repeat(np.arange(len(texts)), sizes), np.flatnonzero(ids != EDGE)
-        total = np.zeros(len(texts))
-        for start in range(0, len(at), BATCH):
-            part = at[start:start + BATCH]
-            logs = self.network.log_probabilities(ids[part], windows(ids, part)) - self.spread[ids[part]]
-            total += np.bincount(owner[start:start + BATCH], logs, len(texts))
+        logs = np.concatenate([self.network.log_probabilities(p) for p in pieces(joined(texts), BATCH)])
+        total = np.bincount(np.repeat(np.arange(len(texts)), sizes), logs - self.spread[np.concatenate(texts)], len(texts))
         yield from zip(total.tolist(), sizes.tolist())
 
 
 def train(docs: DataFrame, rounds: int = 2, rate: float = 5.0, shards: int = 32) -> Likelihood:
-    """Train on every document of ``docs(text)``.
+    """Train on every word of every document of ``docs(text)``.
 
-    Vocabulary, frequencies and spread come from the counts of all words.  In
-    each round every task starts from the same network, learns from its own
+    Vocabulary, frequencies and spread come from the counts of all words.  The
+    texts are dealt out to the rounds, so that each is learned once and whole.
+    In each round every task starts from the same network, learns from its own
     documents and returns the network it ended with; the mean, weighted by the
     words seen, starts the next round.  Networks are averaged in ``shards``
     tasks first, so the driver receives that many at most.
@@ -197,33 +231,25 @@ def train(docs: DataFrame, rounds: int = 2, rate: float = 5.0, shards: int = 32)
         frequencies[VOCABULARY - RARE + row.slot], spread[VOCABULARY - RARE + row.slot] = row.n, row.words
     network = WindowNetwork.new(frequencies)
     for number in range(rounds):
-        network = _average(_trained(docs, vocabulary, network, number, rate / (1 + number)), network, shards)
+        part = docs.where(F.pmod(F.xxhash64("text"), F.lit(rounds)) == number)
+        network = _average(_trained(part, vocabulary, network, rate / (1 + number)), network, shards)
     return Likelihood(vocabulary, np.log(spread), network)
 
 
-def _trained(docs: DataFrame, vocabulary: dict[bytes, int], network: WindowNetwork, number: int, rate: float) -> DataFrame:
+def _trained(docs: DataFrame, vocabulary: dict[bytes, int], network: WindowNetwork, rate: float) -> DataFrame:
     """One row for each task: the words it learned from and its network."""
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = WindowNetwork(*(p.copy() for p in network.parameters()))
-        learned, words, around = 0, [], []
-
-        def step() -> int:
-            own.learn(np.concatenate(words), np.concatenate(around), rate)
-            return sum(map(len, words))
-
+        learned, waiting, held = 0, [], 0
         for text in (t for batch in batches for t in batch.column(0)):
-            text_words = _split(text.as_py())
-            for start in range(number * BLOCK % max(1, len(text_words)), len(text_words), BLOCK * SKIP):
-                before = min(start, WIDTH)
-                ids = word_ids(text_words[start - before:start + BLOCK + WIDTH], vocabulary)
-                at = np.arange(before, min(before + BLOCK, len(ids)))
-                words.append(ids[at])
-                around.append(windows(ids, at))
-                if len(words) >= 12:
-                    learned += step()
-                    words, around = [], []
-        if words:
-            learned += step()
+            waiting.append(word_ids(_split(text.as_py()), vocabulary))
+            held += len(waiting[-1])
+            size = min(BATCH, max(STEP, learned // 16))
+            if held >= size:
+                learned += sum(own.learn(p, rate) for p in pieces(joined(waiting), size))
+                waiting, held = [], 0
+        if held:
+            learned += sum(own.learn(p, rate) for p in pieces(joined(waiting), BATCH))
         if learned:
             yield _packed(learned, own.parameters())
 

@@ -87,3 +87,11 @@ def test_samples_stay_bounded_for_any_number_of_rows(spark):
     assert all(400 < counts[label] < 600 for label in (0, 1))
     assert bounded_sample(rows, "label", 50_000).count() == 40_000
     assert share_of(rows.where("label = 0"), "label") == 0 and share_of(rows.limit(0), "label") == 0.5
+
+
+def test_likelihood_learns_from_the_end_of_long_texts(spark):
+    draw = random.Random(9)
+    texts = [" ".join(draw.choices(ENGLISH, k=200) + ["left", "right"] * 100) for _ in range(60)]
+    model = likelihood.train(spark.createDataFrame([(t,) for t in texts], "text string").repartition(2))
+    (ordered, _), (doubled, _) = model.scores(["left right " * 20, "left left right right " * 10])
+    assert ordered > doubled + 20
