@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import islice
+from itertools import repeat
 from zlib import crc32
 
 import numpy as np
@@ -20,14 +20,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from sondeo.sources.tables import materialize, read_table
 
-SIDE = 64  # classes, and words of a class
-VOCABULARY = SIDE * SIDE
-RARE = 1024  # last ids of the vocabulary, shared by rare words of equal hash
+HELD = 1 << 17  # words kept in memory at most, about 20 MB a task; the rest stay in a table
+OWN = 3072, 15_360  # words with an id of their own: those met LEARNABLE times, but so many at least and at most (a network of 3 MB)
+LEARNABLE = 100
+RARE = 1024  # last ids, shared by the other words of equal hash
 WIDTH = 3  # words looked at on each side
 DEPTH = 24  # size of a word's vector
 STEP = 768  # words of the first training steps; later ones grow with what was learned
 BATCH = 8192  # words scored at a time, and of the largest training steps
-EDGE = VOCABULARY  # stands outside the text
+EDGE = 0  # id outside the text; words begin at 1
 # For each place of the window, the words of a piece that have a neighbour there, and those neighbours.
 NEIGHBOURS = [(slice(k, None), slice(None, -k)) for k in range(WIDTH, 0, -1)] + [(slice(None, -k), slice(k, None)) for k in range(1, WIDTH + 1)]
 
@@ -36,21 +37,22 @@ NEIGHBOURS = [(slice(k, None), slice(None, -k)) for k in range(WIDTH, 0, -1)] +
 class WindowNetwork:
     """Word vectors for each place of the window, and the two output layers."""
 
-    inputs: np.ndarray  # VOCABULARY + 1, DEPTH
+    inputs: np.ndarray  # 1 + side * side, DEPTH
     places: np.ndarray  # 2 * WIDTH, DEPTH: how much each place counts
-    classes: np.ndarray  # DEPTH, SIDE
-    members: np.ndarray  # SIDE, DEPTH, SIDE
-    biases: np.ndarray  # SIDE + 1, SIDE: of the classes, then of each class's words
+    classes: np.ndarray  # DEPTH, side
+    members: np.ndarray  # side, DEPTH, side
+    biases: np.ndarray  # side + 1, side: of the classes, then of each class's words
 
     @classmethod
     def new(cls, frequencies: np.ndarray) -> WindowNetwork:
-        """Small random vectors; the biases start at the corpus frequencies."""
+        """Small random vectors; the biases start at the corpus frequencies, from id 1 on."""
+        side = int(np.ceil(len(frequencies) ** 0.5))
         random = np.random.default_rng(5)
         draw = lambda *shape: random.normal(0, 0.1, shape).astype(np.float32)
-        share = (frequencies + 1).reshape(SIDE, SIDE)
+        share = 1 + np.pad(frequencies, (0, side * side - len(frequencies))).reshape(side, side)
         logs = np.log(np.vstack([share.sum(1), share])).astype(np.float32)
-        return cls(draw(VOCABULARY + 1, DEPTH), np.ones((2 * WIDTH, DEPTH), np.float32), draw(DEPTH, SIDE),
-                   draw(SIDE, DEPTH, SIDE), logs - logs.max(1, keepdims=True))
+        return cls(draw(1 + side * side, DEPTH), np.ones((2 * WIDTH, DEPTH), np.float32), draw(DEPTH, side),
+                   draw(side, DEPTH, side), logs - logs.max(1, keepdims=True))
 
     def parameters(self) -> list[np.ndarray]:
         return [self.inputs, self.places, self.classes, self.members, self.biases]
@@ -63,29 +65,29 @@ class WindowNetwork:
 
     def log_probabilities(self, ids: np.ndarray) -> np.ndarray:
         """Log-probability of each word of a piece of :func:`pieces` given the words around it."""
-        at = _predicted(ids)
-        order, runs = _runs(ids[at] // SIDE)
-        hidden, words = self._hidden(self.inputs[ids])[at[order]], ids[at[order]]
-        found = _log_share(_scores(hidden, self.classes, self.biases[0]), words // SIDE)
+        at, side = _predicted(ids), len(self.members)
+        order, runs = _runs((ids[at] - 1) // side)
+        hidden, words = self._hidden(self.inputs[ids])[at[order]], ids[at[order]] - 1
+        found = _log_share(_scores(hidden, self.classes, self.biases[0]), words // side)
         for group, part in runs:
-            found[part] += _log_share(_scores(hidden[part], self.members[group], self.biases[1 + group]), words[part] % SIDE)
+            found[part] += _log_share(_scores(hidden[part], self.members[group], self.biases[1 + group]), words[part] % side)
         result = np.empty_like(found)
         result[order] = found
         return result
 
     def learn(self, ids: np.ndarray, rate: float) -> int:
         """One step of gradient ascent on the log-probabilities of a piece's words; returns their number."""
-        at = _predicted(ids)
-        order, runs = _runs(ids[at] // SIDE)
+        at, side = _predicted(ids), len(self.members)
+        order, runs = _runs((ids[at] - 1) // side)
         at, vectors = at[order], self.inputs[ids]
-        hidden, words = self._hidden(vectors)[at], ids[at]
+        hidden, words = self._hidden(vectors)[at], ids[at] - 1
         step = np.float32(rate / max(STEP, len(words)))
-        wrong = _missing(_scores(hidden, self.classes, self.biases[0]), words // SIDE)
+        wrong = _missing(_scores(hidden, self.classes, self.biases[0]), words // side)
         back = wrong.T @ self.classes.T
         self.classes += step * (wrong @ hidden).T
         self.biases[0] += step * wrong.sum(1)
         for group, part in runs:
-            wrong = _missing(_scores(hidden[part], self.members[group], self.biases[1 + group]), words[part] % SIDE)
+            wrong = _missing(_scores(hidden[part], self.members[group], self.biases[1 + group]), words[part] % side)
             back[part] += wrong.T @ self.members[group].T
             self.members[group] += step * (wrong @ hidden[part]).T
             self.biases[1 + group] += step * wrong.sum(1)
@@ -137,13 +139,54 @@ def _split(text: str | None) -> list[bytes]:
     return (text or "").lower().encode("utf-8", "surrogatepass").split()
 
 
-def _rare(word: bytes) -> int:
-    return VOCABULARY - RARE + crc32(word) % RARE
+@dataclass
+class Vocabulary:
+    """The most frequent words by rank; the first ``own`` have ids of their own.
 
+    The others share ``RARE`` ids by hash.  ``shares`` is the log of a word's
+    part in the occurrences of its id, ``slots`` that of a word met once.
+    """
 
-def word_ids(words: list[bytes], vocabulary: dict[bytes, int]) -> np.ndarray:
-    """Ids of words; those outside the vocabulary share the rare ids."""
-    return np.fromiter((i if (i := vocabulary.get(w)) is not None else _rare(w) for w in words), np.uint16, len(words))
+    ranks: dict[bytes, int]
+    own: int
+    ids: np.ndarray
+    shares: np.ndarray
+    slots: np.ndarray
+
+    def encode(self, words: list[bytes]) -> tuple[np.ndarray, float, list[bytes]]:
+        """Ids, summed log-shares, and the words that are not held, which count as met once."""
+        ranks = np.fromiter(map(self.ranks.get, words, repeat(-1)), np.int64, len(words))
+        other = np.flatnonzero(ranks < 0)
+        rest = [words[k] for k in other.tolist()]
+        slots = _slots(rest)
+        ids = self.ids[ranks]
+        ids[other] = 1 + self.own + slots
+        return ids, float(self.shares[ranks[ranks >= self.own]].sum() + self.slots[slots].sum()), rest
+
+
+def _slots(words: list[bytes]) -> np.ndarray:
+    return np.fromiter(map(crc32, words), np.int64, len(words)) % RARE
+
+
+def vocabulary(counts: DataFrame) -> tuple[Vocabulary, np.ndarray]:
+    """Vocabulary of ``counts(word, n)``, and how often each id occurs."""
+    held, least = 0, None
+    for n, words in sorted(counts.groupBy("n").count().collect(), reverse=True):
+        if (held := held + words) > HELD:
+            break
+        least = n
+    table = counts.where(F.col("n") >= least if least else F.lit(False)).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
+    words, n = table["word"].to_pylist(), table["n"].to_numpy()
+    own = min(len(words), max(OWN[0], min(OWN[1], int((n >= LEARNABLE).sum()))))
+    slots = _slots(words[own:])
+    rare = np.bincount(slots, n[own:], RARE)
+    rest = counts.where(F.col("n") < least) if least else counts
+    for row in rest.groupBy((F.crc32("word") % RARE).alias("slot")).agg(F.sum("n").alias("n")).collect():
+        rare[row.slot] += row.n
+    once = -np.log(np.maximum(1, rare))
+    ids = np.concatenate([1 + np.arange(own), 1 + own + slots, [EDGE]]).astype(np.uint16)  # the last is for words not held
+    shares = np.concatenate([np.zeros(own), np.log(n[own:]) + once[slots]])
+    return Vocabulary({w: k for k, w in enumerate(words)}, own, ids, shares, once), np.concatenate([n[:own], rare])
 
 
 def joined(texts: list[np.ndarray]) -> np.ndarray:
@@ -180,69 +223,64 @@ def word_counts(docs: DataFrame) -> DataFrame:
 
 @dataclass
 class Likelihood:
-    """A trained network with its vocabulary.
-
-    ``spread`` is, for each rare id, the log of how many words of the corpus
-    share it: the id's probability is divided among them.
-    """
+    """A trained network with its vocabulary."""
 
-    vocabulary: dict[bytes, int]
-    spread: np.ndarray
+    vocabulary: Vocabulary
     network: WindowNetwork
 
     def scores(self, texts: Iterable[str | None]) -> Iterator[tuple[float, int]]:
-        """Summed log-probability of each text's words, and their number; 0 and 0 without words."""
-        waiting: list[np.ndarray] = []
+        """Summed log-probability of each text's words, and their number; 0 and 0 without words.
+
+        Words that the vocabulary does not hold count as met once.
+        """
+        return ((score, words) for score, words, _ in self.details(texts))
+
+    def details(self, texts: Iterable[str | None]) -> Iterator[tuple[float, int, list[bytes]]]:
+        """:meth:`scores` with the words that the vocabulary does not hold."""
+        waiting, held = [], 0
         for text in texts:
-            waiting.append(word_ids(_split(text), self.vocabulary))
-            if sum(map(len, waiting)) >= BATCH:
+            waiting.append(self.vocabulary.encode(_split(text)))
+            held += len(waiting[-1][0])
+            if held >= BATCH:
                 yield from self._scored(waiting)
-                waiting = []
+                waiting, held = [], 0
         yield from self._scored(waiting)
 
-    def _scored(self, texts: list[np.ndarray]) -> Iterator[tuple[float, int]]:
+    def _scored(self, texts: list[tuple[np.ndarray, float, list[bytes]]]) -> Iterator[tuple[float, int, list[bytes]]]:
         if not texts:
             return
-        sizes = np.array([len(t) for t in texts])
-        logs = np.concatenate([self.network.log_probabilities(p) for p in pieces(joined(texts), BATCH)])
-        total = np.bincount(np.repeat(np.arange(len(texts)), sizes), logs - self.spread[np.concatenate(texts)], len(texts))
-        yield from zip(total.tolist(), sizes.tolist())
+        ids, shares, rest = zip(*texts)
+        sizes = [len(i) for i in ids]
+        logs = np.concatenate([self.network.log_probabilities(p) for p in pieces(joined(ids), BATCH)])
+        total = np.bincount(np.repeat(np.arange(len(ids)), sizes), logs, len(ids)) + shares
+        yield from zip(total.tolist(), sizes, rest)
 
 
-def train(docs: DataFrame, rounds: int = 2, rate: float = 5.0, shards: int = 32) -> Likelihood:
+def train(docs: DataFrame, rounds: int = 2, rate: float = 5.0, shards: int = 32, counts: DataFrame | None = None) -> Likelihood:
     """Train on every word of every document of ``docs(text)``.
 
-    Vocabulary, frequencies and spread come from the counts of all words.  The
-    texts are dealt out to the rounds, so that each is learned once and whole.
+    Vocabulary and frequencies come from ``counts``, the :func:`word_counts` of
+    ``docs``, which are taken here if not given.  The texts are dealt out to the rounds, so that each is learned once and whole.
     In each round every task starts from the same network, learns from its own
     documents and returns the network it ended with; the mean, weighted by the
     words seen, starts the next round.  Networks are averaged in ``shards``
     tasks first, so the driver receives that many at most.
     """
-    counts = materialize(word_counts(docs))
-    common = counts.orderBy(F.desc("n"), "word").limit(VOCABULARY - RARE).toArrow()
-    vocabulary = {w: k for k, w in enumerate(common["word"].to_pylist())}
-    frequencies, spread = np.zeros(VOCABULARY), np.ones(VOCABULARY + 1)
-    frequencies[:len(vocabulary)] = common["n"].to_numpy()
-    floor = common["n"].to_pylist()[-1] if len(vocabulary) == VOCABULARY - RARE else 0
-    last = common["word"].to_pylist()[-1] if floor else b""
-    rare = counts.where((F.col("n") < floor) | ((F.col("n") == floor) & (F.col("word") > F.lit(last))))
-    for row in rare.groupBy((F.crc32("word") % RARE).alias("slot")).agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect():
-        frequencies[VOCABULARY - RARE + row.slot], spread[VOCABULARY - RARE + row.slot] = row.n, row.words
+    known, frequencies = vocabulary(counts or materialize(word_counts(docs)))
     network = WindowNetwork.new(frequencies)
     for number in range(rounds):
         part = docs.where(F.pmod(F.xxhash64("text"), F.lit(rounds)) == number)
-        network = _average(_trained(part, vocabulary, network, rate / (1 + number)), network, shards)
-    return Likelihood(vocabulary, np.log(spread), network)
+        network = _average(_trained(part, known, network, rate / (1 + number)), network, shards)
+    return Likelihood(known, network)
 
 
-def _trained(docs: DataFrame, vocabulary: dict[bytes, int], network: WindowNetwork, rate: float) -> DataFrame:
+def _trained(docs: DataFrame, known: Vocabulary, network: WindowNetwork, rate: float) -> DataFrame:
     """One row for each task: the words it learned from and its network."""
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = WindowNetwork(*(p.copy() for p in network.parameters()))
         learned, waiting, held = 0, [], 0
         for text in (t for batch in batches for t in batch.column(0)):
-            waiting.append(word_ids(_split(text.as_py()), vocabulary))
+            waiting.append(known.encode(_split(text.as_py()))[0])
             held += len(waiting[-1])
             size = min(BATCH, max(STEP, learned // 16))
             if held >= size:
@@ -282,19 +320,28 @@ def _average(networks: DataFrame, before: WindowNetwork, shards: int) -> WindowN
     return WindowNetwork(*(part.reshape(p.shape).astype(np.float32) for part, p in zip(np.split(flat, sizes), before.parameters())))
 
 
-def pseudo_likelihood(text: Column, model: Likelihood) -> Column:
-    """Column of ``(log_likelihood, words)``."""
-    @F.arrow_udf("struct<log_likelihood:double,words:long>")
+def pseudo_likelihoods(docs: DataFrame, counts: DataFrame, model: Likelihood) -> DataFrame:
+    """``doc_id, log_likelihood, words`` of every row of ``docs(doc_id, text)``.
+
+    Words too rare to be held in memory get their share of the probability
+    from ``counts``, the :func:`word_counts` that the model was trained with.
+    """
+    @F.arrow_udf("struct<score:double,words:long,rest:array<binary>>")
     def scored(texts: pa.Array) -> pa.Array:
-        found = list(model.scores(t.as_py() for t in texts))
-        return pa.StructArray.from_arrays([pa.array([f[0] for f in found], pa.float64()), pa.array([f[1] for f in found], pa.int64())],
-                                          ["log_likelihood", "words"])
+        scores, words, rest = zip(*model.details(t.as_py() for t in texts)) if len(texts) else ((), (), ())
+        return pa.StructArray.from_arrays([pa.array(scores, pa.float64()), pa.array(words, pa.int64()), pa.array(rest, pa.list_(pa.binary()))],
+                                          ["score", "words", "rest"])
 
-    return scored(text)
+    found = materialize(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", scored("text").alias("found")))
+    more = (found.select("row", F.explode("found.rest").alias("word")).join(counts.where("n > 1"), "word")
+            .groupBy("row").agg(F.sum(F.log("n")).alias("more")))
+    return found.select("row", "doc_id", "found.score", "found.words").join(more, "row", "left").select(
+        "doc_id", (F.col("score") + F.coalesce("more", F.lit(0.0))).alias("log_likelihood"), "words")
 
 
 def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every document by a network trained on all of them; ``per_word`` compares texts of any length."""
     docs = read_table(spark, tables_dir, "documents")
-    found = docs.select("doc_id", pseudo_likelihood(F.col("text"), train(docs)).alias("found")).select("doc_id", "found.*")
+    counts = materialize(word_counts(docs))
+    found = pseudo_likelihoods(docs, counts, train(docs, counts=counts))
     return found.withColumn("per_word", F.when(F.col("words") > 0, F.col("log_likelihood") / F.col("words")))

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import math
 import random
+from zlib import crc32
 
+import pytest
 from pyspark.sql import functions as F
 
 from sondeo.llm import language, likelihood, quality, toxicity
@@ -95,3 +98,17 @@ def test_likelihood_learns_from_the_end_of_long_texts(spark):
     model = likelihood.train(spark.createDataFrame([(t,) for t in texts], "text string").repartition(2))
     (ordered, _), (doubled, _) = model.scores(["left right " * 20, "left left right right " * 10])
     assert ordered > doubled + 20
+
+
+@pytest.mark.parametrize("held", [3100, 1 << 17])
+def test_rare_words_score_by_their_own_counts(spark, monkeypatch, held):
+    monkeypatch.setattr(likelihood, "HELD", held)
+    often = "often"
+    once = next(w for w in map("once{}".format, range(100_000)) if (crc32(w.encode()) - crc32(often.encode())) % 1024 == 0)
+    frequent = " ".join(f"w{k}" for k in range(3100))
+    texts = [frequent] * 60 + [often] * 50 + [once]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(2)
+    counts = likelihood.word_counts(docs).localCheckpoint()
+    found = {r.doc_id: r for r in likelihood.pseudo_likelihoods(docs, counts, likelihood.train(docs, counts=counts)).collect()}
+    assert len(found) == len(texts) and found[0].words == 3100
+    assert abs(found[60].log_likelihood - found[110].log_likelihood - math.log(50)) < 1e-5
