@@ -150,7 +150,10 @@ def _best(k: int):
             q, x = (_matrix(a.field("vector")).astype(np.float64) for a in (asked, held))
             ids = held.field("ids").to_pylist()
             scores = q @ x.T
-            top = np.argpartition(-scores, min(k, len(x)) - 1, axis=1)[:, :k]
+            last = len(x) - min(k, len(x))
+            least = np.partition(scores, last, axis=1)[:, last]
+            slack = 1e-12 * np.linalg.norm(q, axis=1) * np.linalg.norm(x, axis=1).max()  # equal scores can differ by rounding
+            top = map(np.flatnonzero, scores >= (least - slack)[:, None])  # with all that tie with the last
             rows = []
             for query, vector, chosen in zip(asked.field("id").to_pylist(), q, top):
                 exact = (x[chosen] * vector).sum(1)

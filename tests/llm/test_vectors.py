@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import combinations
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -37,3 +39,11 @@ def test_few_or_no_vectors(spark):
     found = nearest_neighbours(table, F.col("vec_id") == 0).orderBy("rank").collect()
     assert [(r.query_id, r.rank, r.vec_id, r.score) for r in found] == [(0, 1, 1, 0.5), (0, 2, 2, 0.0)]
     assert nearest_neighbours(table.limit(0), F.col("vec_id") == 0).count() == 0
+
+
+def test_ties_go_to_the_smaller_id(spark):
+    vectors = [[float(k in ones) for k in range(12)] for ones in combinations(range(12), 3)]
+    ids = np.random.default_rng(2).permutation(len(vectors)) + 1
+    table = spark.createDataFrame([(0, [1.0] * 12), *zip(ids.tolist(), vectors)], "vec_id long, embedding array<float>")
+    found = nearest_neighbours(table, F.col("vec_id") == 0, k=10).orderBy("rank").collect()
+    assert [(r.vec_id, r.score) for r in found] == [(k, 3.0) for k in range(1, 11)]
