@@ -40,8 +40,8 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Places of all documents in training sequences of 2048 tokens."""
-    return packing.pack_digest(docs)
+    """Tokens of all documents with their places in training sequences of 2048 tokens."""
+    return packing.pack_texts(docs)
 
 
 STAGES = [

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.window import Window
 
 from sondeo.llm.tokens import encoder
-from sondeo.sources.tables import materialize, read_table
+from sondeo.sources.tables import materialize, new_output_dir, read_table
 
 
 def token_pieces(text: Column, tokenizer_path: str, size: int = 2048, end_id: int = 0) -> Column:
@@ -110,14 +110,24 @@ def pack(pieces: DataFrame, order: list[str], size: int = 2048) -> DataFrame:
             .select(*pieces.columns, (F.col("_sequence") + F.col("_rank") - F.col("_from")).alias("sequence_id"), "offset"))
 
 
-def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All documents packed into sequences of 2048 tokens, with a checksum of each piece's ids."""
-    return pack_digest(read_table(spark, tables_dir, "documents"))
+def pack_texts(docs: DataFrame, tokenizer_path: str | None = None, size: int = 2048) -> DataFrame:
+    """Every piece of each document with its tokens and its place in a training sequence.
+
+    Returns ``doc_id, piece, start, length, ids, sequence_id, offset``; ``ids``
+    is that of :func:`token_pieces`.  A sequence is the ids of its pieces by offset.
+    """
+    path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    folder = new_output_dir(docs.sparkSession, "packing")  # zstd halves token ids, a checkpoint stores them whole
+    docs.select("doc_id", F.inline(token_pieces(F.col("text"), path, size))).write.option("compression", "zstd").parquet(folder)
+    return pack(docs.sparkSession.read.parquet(folder), ["doc_id", "piece", "start", "ids"], size)
 
 
 def pack_digest(docs: DataFrame, tokenizer_path: str | None = None, size: int = 2048) -> DataFrame:
-    """Where each piece of each document lies, without its ids."""
-    path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    pieces = docs.select("doc_id", F.inline(token_pieces(F.col("text"), path, size)))
-    short = materialize(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
-    return pack(short, ["doc_id", "piece", "start", "ids_crc32"], size)
+    """:func:`pack_texts` with a checksum in place of the ids."""
+    return pack_texts(docs, tokenizer_path, size).select(
+        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents packed into sequences of 2048 tokens, with a checksum of each piece's ids."""
+    return pack_digest(read_table(spark, tables_dir, "documents"))

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from sondeo.llm import decontamination, edits, packing, pseudonyms, simhash, tokens
 from sondeo.llm.components import connected_components
 
@@ -127,3 +128,14 @@ def test_documents_are_cut_into_pieces(spark):
     docs = spark.createDataFrame([(1, None, None), (2, "", None), (3, "word " * 5000, None)], DOCS)
     found = sorted((r.doc_id, r.piece, r.start, r.length) for r in packing.pack_digest(docs).collect())
     assert found == [(1, 0, 0, 1), (2, 0, 0, 1), (3, 0, 0, 2048), (3, 1, 2048, 2048), (3, 2, 4096, 905)]
+
+
+def test_packed_sequences_hold_the_tokens(spark):
+    texts = ["some short text", "word " * 5000, None, "another text"]
+    encode = tokens.encoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")).encode
+    packed = corpus_pipeline.pack(spark, spark.createDataFrame([(k, t, None) for k, t in enumerate(texts)], DOCS), "")
+    found = {}
+    for r in packed.orderBy("doc_id", "piece").collect():
+        assert len(r.ids) == 4 * r.length
+        found[r.doc_id] = found.get(r.doc_id, b"") + r.ids
+    assert found == {k: encode(t) + bytes(4) for k, t in enumerate(texts)}
