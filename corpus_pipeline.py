@@ -28,9 +28,10 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents without a passage of ``benchmark``."""
-    leaking = decontamination.leaks(docs, read_table(spark, tables_dir, "benchmark"))
-    return docs.join(leaking.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """Documents without a passage of ``benchmark``; those without a doc_id are told apart by their text."""
+    keyed = docs.withColumn("_key", F.coalesce(F.col("doc_id").cast("string"), F.sha2("text", 256)))
+    leaking = decontamination.leaks(keyed.select(F.col("_key").alias("doc_id"), "text"), read_table(spark, tables_dir, "benchmark"))
+    return keyed.join(leaking.select(F.col("doc_id").alias("_key")).distinct(), "_key", "left_anti").select(docs.columns)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

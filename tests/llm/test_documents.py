@@ -139,3 +139,11 @@ def test_packed_sequences_hold_the_tokens(spark):
         assert len(r.ids) == 4 * r.length
         found[r.doc_id] = found.get(r.doc_id, b"") + r.ids
     assert found == {k: encode(t) + bytes(4) for k, t in enumerate(texts)}
+
+
+def test_leaks_without_doc_id_are_dropped(spark, tmp_path):
+    passage = " ".join(f"word{k}" for k in range(20))
+    spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    rows = [(None, f"before {passage} after", None), (None, "clean text", None), (None, None, None), (3, passage, None), (4, "clean text", None)]
+    kept = corpus_pipeline.drop_leaks(spark, spark.createDataFrame(rows, DOCS), str(tmp_path)).collect()
+    assert sorted((r.doc_id or 0, r.text or "") for r in kept) == [(0, ""), (0, "clean text"), (4, "clean text")]
