@@ -13,8 +13,10 @@ from sondeo.sources.tables import new_output_dir, read_table
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that the quality model, learned from ``labels``, scores 0.7 or more."""
+    """Documents that the quality model, learned from ``labels``, scores 0.7 or more; all of them if no label belongs to a document."""
     model = quality.learned(spark, docs, tables_dir)
+    if not model.examples:
+        return docs
     return docs.where(quality.quality(F.col("text"), F.col("n_chars"), model) >= 0.7)
 
 

@@ -69,6 +69,7 @@ class FactorisationMachine:
     bias: float
     weights: np.ndarray
     factors: np.ndarray
+    examples: int = 0  # labelled texts it was learned from
 
     def margins(self, slots: np.ndarray, values: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Margins of rows that begin at ``starts``, and their factor sums.
@@ -91,11 +92,11 @@ def fit(rows: list[tuple[np.ndarray, np.ndarray]], labels: list[int], share: flo
         epochs: int = 12, rate: float = 0.05, penalty: float = 1e-4, batch: int = 64) -> FactorisationMachine:
     """Train by AdaGrad on the log loss; ``share`` is label 1's share in the whole labelled table."""
     random = np.random.default_rng(7)
-    model = FactorisationMachine(0.0, np.zeros(SLOTS), random.normal(0, 0.02, (SLOTS, rank)))
+    model = FactorisationMachine(0.0, np.zeros(SLOTS), random.normal(0, 0.02, (SLOTS, rank)), len(rows))
     y = np.array(labels, np.float64)
     if not 0 < y.sum() < len(y):
         p = np.clip(y.mean() if len(y) else share, 1e-3, 1 - 1e-3)
-        return FactorisationMachine(float(np.log(p / (1 - p))), np.zeros(SLOTS), np.zeros((SLOTS, rank)))
+        return FactorisationMachine(float(np.log(p / (1 - p))), np.zeros(SLOTS), np.zeros((SLOTS, rank)), len(rows))
     weight_sums, factor_sums = np.full(SLOTS, 1e-2), np.full((SLOTS, rank), 1e-2)
     for _ in range(epochs):
         order = random.permutation(len(rows))

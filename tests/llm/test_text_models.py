@@ -9,6 +9,7 @@ from zlib import crc32
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from sondeo.llm import language, likelihood, quality, toxicity
 from sondeo.llm.sampling import bounded_sample, share_of
 
@@ -112,3 +113,9 @@ def test_rare_words_score_by_their_own_counts(spark, monkeypatch, held):
     found = {r.doc_id: r for r in likelihood.pseudo_likelihoods(docs, counts, likelihood.train(docs, counts=counts)).collect()}
     assert len(found) == len(texts) and found[0].words == 3100
     assert abs(found[60].log_likelihood - found[110].log_likelihood - math.log(50)) < 1e-5
+
+
+def test_documents_stay_without_labels_to_learn_from(spark, tmp_path):
+    docs = spark.createDataFrame([(k, t, len(t)) for k, t in enumerate(made_up(ENGLISH, 20, 7))], "doc_id long, text string, n_chars long")
+    spark.createDataFrame([(k, 1) for k in range(100, 120)], "doc_id long, quality int").write.parquet(str(tmp_path / "labels.parquet"))
+    assert corpus_pipeline.keep_good(spark, docs, str(tmp_path)).count() == 20
