@@ -158,15 +158,27 @@ def correlation_pairs(df: DataFrame, columns: list[str], top: int = 10) -> DataF
     )
 
 
+def _relation() -> list[Column]:
+    return [F.count(F.lit(1)).alias("pairs"), round_half_even(pearson(F.col("_x"), F.col("_y")), 3).alias("correlacion"),
+            F.min("_x").alias("x_min"), F.max("_x").alias("x_max"), F.min("_y").alias("y_min"), F.max("_y").alias("y_max")]
+
+
 def scatter_relation(df: DataFrame, x: str, y: str) -> DataFrame:
     """Pairs of two metrics present on the same row: count, rounded Pearson r
     and the ranges of both sides."""
     xs, ys = clean_double(F.col(x)), clean_double(F.col(y))
-    p = df.select(xs.alias("_x"), ys.alias("_y")).where(F.col("_x").isNotNull() & F.col("_y").isNotNull())
-    return p.agg(
-        F.count(F.lit(1)).alias("pairs"), round_half_even(pearson(F.col("_x"), F.col("_y")), 3).alias("correlacion"),
-        F.min("_x").alias("x_min"), F.max("_x").alias("x_max"), F.min("_y").alias("y_min"), F.max("_y").alias("y_max"),
-    )
+    return df.select(xs.alias("_x"), ys.alias("_y")).where(F.col("_x").isNotNull() & F.col("_y").isNotNull()).agg(*_relation())
+
+
+def pair_relations(df: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
+    """``scatter_relation`` of several pairs from one scan: metric_x, metric_y
+    and the figures, without a row for a pair that no row has both sides of."""
+    if not pairs:
+        pairs, df = [("", "")], df.select(F.lit(0.0).alias("")).limit(0)
+    sides = F.explode(F.array(*[F.struct(F.lit(x).alias("metric_x"), F.lit(y).alias("metric_y"), clean_double(F.col(f"`{x}`")).alias("_x"),
+                                         clean_double(F.col(f"`{y}`")).alias("_y")) for x, y in pairs]))
+    rows = df.select(sides.alias("p")).select("p.*").where("_x IS NOT NULL AND _y IS NOT NULL")
+    return rows.groupBy("metric_x", "metric_y").agg(*_relation())
 
 
 def minmax_normalise(df: DataFrame, col: str, out: str) -> DataFrame:

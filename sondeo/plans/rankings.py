@@ -6,15 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.numbers import pct
-from ..functions.text import contains_any
 from ..operators import tagging
 from ..sources.tables import materialize
 from . import questions
 from .chat import group_rankings, metric_kpis
 from .revenue import revenue
 
-LOWEST_FIRST = ["peor", "menor", "menos", "bottom", "bajo rendimiento"]
-
 
 def ranking_by_question(spark: SparkSession, tables_dir: str) -> DataFrame:
     """question_id, posicion, metric, dimension, label, valor, participacion_pct.
@@ -24,7 +21,7 @@ def ranking_by_question(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     _, n = tagging.top_n_request(F.col("qn"))
     asked = questions.normalized(spark, tables_dir).where("file_id IS NULL").select(
-        "question_id", n.alias("n"), contains_any(F.col("qn"), LOWEST_FIRST).alias("lowest"))
+        "question_id", n.alias("n"), tagging.asks_lowest(F.col("qn")).alias("lowest"))
     meant = materialize(
         asked.join(questions.metric_column_match(spark, tables_dir).select("question_id", "metric"), "question_id")
         .join(questions.dimension_column_match(spark, tables_dir).select("question_id", "dimension"), "question_id")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import WS_RUN, clip_text
 from ..operators import cells as cellops
+from ..operators.many_tables import answer_questions
 from ..sources import uploads as up
 from ..sources.tables import materialize, new_output_dir, read_table
 
@@ -226,6 +227,17 @@ def analyse_uploads_parts(spark: SparkSession, tables_dir: str, source: DataFram
     return {"report": report, "typed": typed, "profiled": profiled, "tables": tp}
 
 
+def upload_question_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every question about an uploaded CSV dataset, answered from that file's own columns."""
+    return answer_upload_questions(read_table(spark, tables_dir, "upload_questions"), analyse_uploads_parts(spark, tables_dir))
+
+
+def answer_upload_questions(questions: DataFrame, parts: dict[str, DataFrame]) -> DataFrame:
+    """Answers from the stages of :func:`analyse_uploads_parts`; files read as documents have none."""
+    tables = parts["tables"].where("mode = 'dataset'").select("file_id", "rows")
+    return answer_questions(questions, parts["typed"], parts["profiled"].join(tables, "file_id"), "file_id")
+
+
 def upload_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-file upload analysis; writes each dataset file's typed cells
     (partitioned by file) and the column profiles to the shared folder, then
