@@ -5,6 +5,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..sources.tables import materialize
+
+
+def position(df: DataFrame, order: list[Column], name: str = "posicion") -> DataFrame:
+    """Add every row's position 1.. in ``order``.
+
+    Rows are dealt out by ranges of the whole order, so rows that tie on its
+    first part spread over as many tasks as any others.  They are written
+    once with their range; then each range is numbered on its own, and starts
+    after the rows of the ranges before it.
+    """
+    ranged = materialize(df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)  # one row a range
+    starts = ranged.groupBy("_range").agg(F.count("*").alias("_rows")).select("_range", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_start"))
+    inside = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    return ranged.withColumn(name, inside).join(F.broadcast(starts), "_range").withColumn(name, F.col(name) + F.col("_start")).drop("_range", "_start")
+
 
 def dense_position(df: DataFrame, order: list[Column], bucket_key: Column, name: str = "n", start: int = 1,
                    buckets: int = 64, groups: list[str] | None = None,

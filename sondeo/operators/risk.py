@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..functions.dates import whole_days
 from ..functions.numbers import clean_double, round_half_even
 from ..sources.tables import materialize
-from .ordering import dense_position
+from .ordering import position
 
 
 def _scaled(c: str) -> F.Column:
@@ -60,6 +60,6 @@ def risk_by_entity(df: DataFrame, entity: str, date_col: str, metric: str, *, ne
         F.avg("_score").alias("_raw"), F.coalesce(F.sum("_m"), F.lit(0.0)).alias(metric), F.max("_d").alias("ultima_fecha"),
     )
     per = per.withColumn("puntaje_riesgo", round_half_even(F.col("_raw"), 1))
-    ranked = dense_position(materialize(per), [F.col("_raw").desc(), F.col(entity).asc_nulls_first()], -F.col("_raw"), "posicion")
+    ranked = position(materialize(per), [F.col("_raw").desc(), F.col(entity).asc_nulls_first()])
     return ranked.select("posicion", entity, "puntaje_riesgo", risk_band(F.col("puntaje_riesgo")).alias("nivel_riesgo"),
                          metric, "ultima_fecha")

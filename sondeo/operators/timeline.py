@@ -17,7 +17,7 @@ from ..functions.dates import auto_granularity, period_label, whole_days
 from ..functions.numbers import clean_double, pct, round_half_even
 from ..functions.text import group_label
 from ..sources.tables import materialize
-from .ordering import dense_position
+from .ordering import position
 
 
 def _valid_rows(df: DataFrame, date_col: str, metric: str) -> DataFrame:
@@ -130,9 +130,9 @@ def period_drivers(df: DataFrame, date_col: str, metric: str, dim: str, pair: Da
         "variacion_pct", F.when(F.col("anterior") != 0, round_half_even(F.lit(100.0) * F.col("variacion") / F.col("anterior"), 2))
     )
     # the label set grows with the dimension's cardinality, so positions come
-    # from range-bucketed numbering rather than one unpartitioned window
+    # from ranges of the whole order rather than one unpartitioned window
     order = [F.abs(F.col("variacion")).desc(), F.col(dim)]
-    ranked = dense_position(materialize(grouped), order, -F.abs(F.col("variacion")), "posicion")
+    ranked = position(materialize(grouped), order)
     return ranked.select(F.col("posicion").cast("int").alias("posicion"), dim, "anterior", "actual", "variacion", "variacion_pct")
 
 

@@ -14,7 +14,7 @@ from ..functions.dates import week_label
 from ..functions.numbers import anglo_reading
 from ..functions.text import group_label
 from ..operators import ranking, stats
-from ..operators.ordering import count_below, dense_position
+from ..operators.ordering import count_below, dense_position, position
 from ..operators.typing import number_format_report, parse_date_column
 from ..sources.tables import materialize, new_output_dir, read_table
 
@@ -73,7 +73,7 @@ def ticket_cost_by_account(spark: SparkSession, tables_dir: str) -> DataFrame:
     grouped = ranking.group_sum_share(typed, "cliente", "costo")
     tickets_per = typed.groupBy(group_label(F.col("cliente")).alias("cliente")).agg(F.count(F.lit(1)).alias("tickets"))
     joined = grouped.join(tickets_per, "cliente")
-    ranked = dense_position(materialize(joined), [F.col("costo").desc(), F.col("cliente")], -F.col("costo"), "posicion")
+    ranked = position(materialize(joined), [F.col("costo").desc(), F.col("cliente")])
     return ranked.select("posicion", "cliente", "costo", "participacion_pct", "tickets")
 
 

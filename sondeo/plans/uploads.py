@@ -156,23 +156,39 @@ def context_clip(spark: SparkSession, tables_dir: str, n: int = 28000) -> DataFr
 
 
 def document_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Matching lines of the asked document for every document question.
+    """Matching lines of the asked document for every document question."""
+    asked = read_table(spark, tables_dir, "questions").where(F.col("file_id").isNotNull())
+    return line_snippets(asked.select("question_id", "file_id", "text"), documents(spark, tables_dir))
 
-    Each question row meets its document's lines as an array (join on
-    file_id; a document asked often is a skewed key that adaptive execution
-    splits), and the matching is array filtering on the executors.
+
+def line_snippets(questions: DataFrame, docs: DataFrame, most: int = 5) -> DataFrame:
+    """The first ``most`` lines of a document that hold a word of the question.
+
+    Each document is read once, for all the words that any question asks of
+    it, and gives an index from these words to the first lines that hold them;
+    questions meet only the index.  Without a match, the document's first
+    three longer lines answer.
     """
-    q = read_table(spark, tables_dir, "questions").where(F.col("file_id").isNotNull()).select("question_id", "file_id", "text")
-    docs = documents(spark, tables_dir).select("file_id", F.transform(up.split_lines(F.col("text")), up.strip_ws).alias("lines"))
-    j = q.join(docs, "file_id")
     words = F.transform(F.filter(F.split(up.strip_ws(F.col("text")), WS_RUN), lambda w: F.char_length(w) > 3), F.lower)
-    j = j.withColumn("_w", words)
-    hits = F.filter(F.col("lines"), lambda line: (F.char_length(line) >= 20) & F.exists(F.col("_w"), lambda w: F.contains(F.lower(line), w)))
-    fallback = F.slice(F.filter(F.col("lines"), lambda line: F.char_length(line) > 30), 1, 3)
-    j = j.withColumn("_hits", F.slice(hits, 1, 5))
-    j = j.withColumn("matched", F.size("_hits") > 0).withColumn("_out", F.when(F.col("matched"), F.col("_hits")).otherwise(fallback))
-    return j.select("question_id", "file_id", F.posexplode("_out").alias("_i", "_s"), "matched").select(
-        "question_id", "file_id", (F.col("_i") + 1).cast("int").alias("snippet_no"), clip_text(F.col("_s"), 260).alias("snippet"), "matched")
+    asked = questions.select("question_id", "file_id", F.array_distinct(words).alias("words"))
+    terms = asked.select("question_id", "file_id", F.explode("words").alias("word"))
+    wanted = asked.select("file_id", F.explode_outer("words").alias("word")).groupBy("file_id").agg(F.collect_set("word").alias("wanted"))
+    read = docs.join(wanted, "file_id").select("file_id", "wanted", F.transform(up.split_lines(F.col("text")), up.strip_ws).alias("lines"))
+
+    lines = read.select("file_id", "wanted", F.posexplode("lines").alias("at", "line")).where(F.char_length("line") >= 20)
+    lowered = lines.withColumn("lowered", F.lower("line"))
+    held = lowered.select("file_id", "at", "line", F.explode(F.filter("wanted", lambda w: F.contains("lowered", w))).alias("word"))
+    order = F.row_number().over(Window.partitionBy("file_id", "word").orderBy("at"))
+    index = held.withColumn("place", order).where(F.col("place") <= most).select("file_id", "word", F.struct("at", clip_text(F.col("line"), 260).alias("text")).alias("line"))
+    found = terms.join(index, ["file_id", "word"]).groupBy("question_id").agg(F.sort_array(F.collect_set("line")).alias("found"))
+
+    spare = read.select("file_id", F.slice(F.filter("lines", lambda line: F.char_length(line) > 30), 1, 3).alias("spare")).select(
+        "file_id", F.transform("spare", lambda line: clip_text(line, 260)).alias("spare"))
+    answers = asked.select("question_id", "file_id").join(found, "question_id", "left").join(spare, "file_id")
+    matched = F.col("found").isNotNull()
+    shown = F.when(matched, F.slice("found.text", 1, most)).otherwise(F.col("spare"))
+    return answers.select("question_id", "file_id", F.posexplode(shown).alias("at", "snippet"), matched.alias("matched")).select(
+        "question_id", "file_id", (F.col("at") + 1).cast("int").alias("snippet_no"), "snippet", "matched")
 
 
 # ------------------------------------------------------------------ per-file analysis

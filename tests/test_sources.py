@@ -104,7 +104,7 @@ def grid_rows():
 def test_header_detection(spark):
     g = spark.createDataFrame(grid_rows(), "workbook_id long, sheet_name string, row_idx long, cells array<string>")
     parts = gr.candidate_parts(g)
-    shape, profiled, _ = gr.candidate_tables(parts)
+    shape, profiled = gr.candidate_tables(parts)
     scores = gr.candidate_scores(parts, shape, profiled)
     best = {r.sheet_name: r for r in gr.best_header(scores).collect()}
     assert best["Datos"].header_row == 3 and best["Datos"].accepted
