@@ -22,16 +22,35 @@ LEAF = 512  # characters of a leaf at least
 # pre-token goes across, and the next one depends on what follows only.
 SEAM = re.compile(r"(?<=\S)(?=\s)")
 
-_ENCODINGS: dict[str, tiktoken.Encoding] = {}
+# The pattern gives up on white space of about a million characters.  Such a
+# run is one pre-token, but for its last character where something follows.
+BLANK = re.compile("[\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]{100000,}")
 
+_ENCODERS: dict[str, Encoder] = {}
 
-def encoding(path: str) -> tiktoken.Encoding:
-    """Byte-level encoding of a rank file (base64 token and rank on each line)."""
-    if path not in _ENCODINGS:
+
+class Encoder:
+    """Byte-level encoding by merge ranks, for texts with any amount of white space."""
+
+    def __init__(self, name: str, ranks: dict[bytes, int]):
+        self.split, self.whole = (tiktoken.Encoding(name, pat_str=pattern, mergeable_ranks=ranks, special_tokens={}) for pattern in (PATTERN, "(?s).+"))
+
+    def encode_ordinary(self, text: str) -> list[int]:
+        ids, start = [], 0
+        for run in BLANK.finditer(text):
+            end = run.end() - (run.end() < len(text))
+            ids += self.split.encode_ordinary(text[start:run.start()]) + self.whole.encode_ordinary(text[run.start():end])
+            start = end
+        return ids + self.split.encode_ordinary(text[start:])
+
+
+def encoding(path: str) -> Encoder:
+    """Encoder of a rank file (base64 token and rank on each line)."""
+    if path not in _ENCODERS:
         with open(path, "rb") as file:
             ranks = {b64decode(token): int(rank) for token, rank in (line.split() for line in file if line.strip())}
-        _ENCODINGS[path] = tiktoken.Encoding(os.path.basename(path), pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return _ENCODINGS[path]
+        _ENCODERS[path] = Encoder(os.path.basename(path), ranks)
+    return _ENCODERS[path]
 
 
 class TokenTree:
@@ -40,7 +59,7 @@ class TokenTree:
     ``encoded`` counts the characters encoded so far, the cost of its life.
     """
 
-    def __init__(self, text: str, encoder: tiktoken.Encoding):
+    def __init__(self, text: str, encoder: Encoder):
         self.encoder, self.encoded = encoder, 0
         self._build(self._cut(text))
 
@@ -128,7 +147,7 @@ def repeated_lines(text: str) -> list[tuple[int, int, str]]:
     return edits[::-1]
 
 
-def count_edited(text: str | None, edits: Iterable[tuple[int, int, str]], encoder: tiktoken.Encoding) -> tuple[int, int, int, str]:
+def count_edited(text: str | None, edits: Iterable[tuple[int, int, str]], encoder: Encoder) -> tuple[int, int, int, str]:
     """Tokens before and after edits, characters encoded again for them, and the edited text."""
     tree = TokenTree(text or "", encoder)
     before, tree.encoded = tree.total, 0

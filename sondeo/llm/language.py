@@ -59,11 +59,11 @@ class LanguageModel:
         """Most likely language and its share of the likelihood.
 
         Ties go to the first language in alphabetical order.  A null text or
-        one without letters is undetermined, with score 0; so is every text
+        one without letters, such as one of fractions only, is undetermined, with score 0; so is every text
         for a model without languages.
         """
         counts = Counter(LETTERS.findall((text or "").lower()))
-        if not counts or not self.languages:
+        if not any(map(str.isalpha, "".join(counts))) or not self.languages:
             return UNDETERMINED, 0.0
         total = np.fromiter(counts.values(), np.float64, len(counts)) @ np.array([self.word_scores(w) for w in counts])
         best = int(total.argmax())

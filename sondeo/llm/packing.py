@@ -92,7 +92,8 @@ def pack(pieces: DataFrame, order: list[str], size: int = 2048) -> DataFrame:
     shards, so a length shared by most pieces is ranked in parallel.  Rows that
     are equal in all of ``order`` get places of their own.
 
-    Returns the columns of ``pieces`` with ``sequence_id`` and ``offset``.
+    Returns the columns of ``pieces`` with ``sequence_id`` and ``offset``, in
+    place of any that it had.
     """
     spark = pieces.sparkSession
     shards = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -100,14 +101,15 @@ def pack(pieces: DataFrame, order: list[str], size: int = 2048) -> DataFrame:
     counts = materialize(dealt.groupBy("length", "_shard").agg(F.count("*").alias("_n")))
     histogram = {r.length: r.n for r in counts.groupBy("length").agg(F.sum("_n").alias("n")).collect()}
     runs = spark.createDataFrame(plan(histogram, size),
-                                 "length long, _from long, _to long, _sequence long, offset long")
+                                 "length long, _from long, _to long, _sequence long, _offset long")
     before = Window.partitionBy("length").orderBy("_shard").rowsBetween(Window.unboundedPreceding, -1)
     bases = counts.select("length", "_shard", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_base"))
     rank = F.row_number().over(Window.partitionBy("length", "_shard").orderBy(*order)) - 1
     ranked = dealt.withColumn("_rank", rank).join(bases, ["length", "_shard"]).withColumn("_rank", F.col("_rank") + F.col("_base"))
+    kept = [c for c in pieces.columns if c not in ("sequence_id", "offset")]
     return (ranked.join(F.broadcast(runs), "length")  # a few runs for each length
             .where("_rank >= _from AND _rank < _to")
-            .select(*pieces.columns, (F.col("_sequence") + F.col("_rank") - F.col("_from")).alias("sequence_id"), "offset"))
+            .select(*kept, (F.col("_sequence") + F.col("_rank") - F.col("_from")).alias("sequence_id"), F.col("_offset").alias("offset")))
 
 
 def pack_texts(docs: DataFrame, tokenizer_path: str | None = None, size: int = 2048) -> DataFrame:

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import re
+import secrets
+import unicodedata
 from datetime import date
+from functools import cache
 from hashlib import blake2b
 from math import isqrt
 from typing import Callable
@@ -50,13 +53,22 @@ def _short(tweak: bytes) -> bytes:
     return blake2b(tweak, digest_size=16).digest()
 
 
+@cache
+def _alphabet(char: str) -> str:
+    """Characters that can stand for one: ASCII of its kind, else the letters or digits of its kind among its 64 neighbours."""
+    if char.isascii() or not char.isalnum():
+        return next((a for a in (DIGITS, LOWER, UPPER) if char in a), char)
+    start, kind = ord(char) & ~63, unicodedata.category(char)
+    return "".join(c for c in map(chr, range(start, start + 64)) if unicodedata.category(c) == kind)
+
+
 def permute_text(text: str, key: bytes, tweak: bytes) -> str:
-    """Permute letters and digits within their own kind; every other character stays.
+    """Permute letters and digits within their own kind and script; every other character stays.
 
     Long texts are permuted in runs of 40 characters, each with the text before
     it as its tweak.
     """
-    alphabets = [next((a for a in (DIGITS, LOWER, UPPER) if c in a), c) for c in text]
+    alphabets = [*map(_alphabet, text)]
     result = []
     for start in range(0, len(text), 40):
         value, size = 0, 1
@@ -170,15 +182,18 @@ def pseudonymise(text: str | None, key: bytes) -> tuple[str | None, list[tuple[s
         return text, []
     parts, spans, end, size, start = [], [], 0, 0, 0
     while match := FORMATS.search(text, start):
-        kind = next(k for k in MAKERS if match[k] is not None)
-        made = MAKERS[kind](match[0], key)
-        start = match.start() + 1 if made is None else match.end()
+        kind, value = next(k for k in MAKERS if match[k] is not None), match[0]
+        made = MAKERS[kind](value, key)
+        while made is None and kind == "iban" and " " in value:  # words after the number can look like its groups
+            value = value.rpartition(" ")[0]
+            made = _iban(value, key)
+        start = match.start() + (1 if made is None else len(value))
         if made is None:
             continue
         parts += [text[end:match.start()], made]
         size += match.start() - end
         spans.append((kind, size, size + len(made)))
-        size, end = size + len(made), match.end()
+        size, end = size + len(made), start
     return "".join(parts) + text[end:], spans
 
 
@@ -194,7 +209,17 @@ def pseudonyms(text: Column, key: bytes) -> Column:
     return replaced(text)
 
 
-def pseudonymous_documents(spark: SparkSession, tables_dir: str, key: bytes = b"documents") -> DataFrame:
+def secret_key(spark: SparkSession) -> bytes:
+    """The key in the setting ``spark.sondeo.pseudonym.key``.
+
+    Whoever has it can reverse the pseudonyms.  Without the setting, every call
+    draws a new key that nobody keeps; values are then linked within one run only.
+    """
+    given = spark.conf.get("spark.sondeo.pseudonym.key", None)
+    return blake2b(given.encode()).digest() if given else secrets.token_bytes(64)
+
+
+def pseudonymous_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its personal data replaced by pseudonyms."""
     docs = read_table(spark, tables_dir, "documents")
-    return docs.select("doc_id", pseudonyms(F.col("text"), key).alias("new")).select("doc_id", "new.*")
+    return docs.select("doc_id", pseudonyms(F.col("text"), secret_key(spark)).alias("new")).select("doc_id", "new.*")

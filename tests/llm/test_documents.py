@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 from datetime import date
 
 import numpy as np
@@ -79,6 +80,10 @@ def test_pseudonyms_keep_format_and_links(spark):
     mistyped = "4111111111111112 ١٢٣-٤٥-٦٧٨٩ 1234567890123"
     assert pseudonyms.pseudonymise(mistyped, b"key") == (mistyped, [])
     assert pseudonyms.pseudonymise("12 4111111111111111 34", b"key")[1] == [("card", 3, 19)]
+    for hidden in ("AT611904300234573201 EUR", "ES91 2100 0418 4502 0005 1332 BIC", "иван@пример.com", "δήμος.1@θάλασσα.gr"):
+        new, spans = pseudonyms.pseudonymise(hidden, b"key")
+        assert len(spans) == 1 and hidden[:spans[0][2]] != new[:spans[0][2]] and hidden[spans[0][2]:] == new[spans[0][2]:]
+        assert not set(re.findall(r"\w{4,}", hidden[:spans[0][2]])) & set(re.findall(r"\w{4,}", new))
     assert len({pseudonyms.permute(k, 777, b"key") for k in range(777)}) == 777
     assert sorted(pseudonyms.permute_text(f"{k:03d}", b"k", b"") for k in range(1000)) == [f"{k:03d}" for k in range(1000)]
     rows = spark.createDataFrame([(None,), ("",), ("clean text, v1.2.3",)], "text string")
@@ -89,6 +94,7 @@ def test_pseudonyms_keep_format_and_links(spark):
 def test_token_tree_equals_encoding_anew(monkeypatch):
     encoder = edits.encoding(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     monkeypatch.setattr(edits, "LEAF", 5)
+    monkeypatch.setattr(edits, "BLANK", re.compile(edits.BLANK.pattern.replace("100000", "3")))  # the shortcut for long white space
     draw = random.Random(1)
     parts = ["a", "b'", " ", "  ", "\n", "é", "7", "!", " the", "'s", "\n\n"]
     for _ in range(60):
@@ -99,7 +105,16 @@ def test_token_tree_equals_encoding_anew(monkeypatch):
             end, new = min(len(text), start + draw.randint(0, 20)), "".join(draw.choices(parts, k=draw.randint(0, 6)))
             text = text[:start] + new + text[end:]
             tree.replace(start, end, new)
-            assert (tree.text, tree.total) == (text, len(encoder.encode_ordinary(text)))
+            assert (tree.text, tree.total) == (text, len(encoder.split.encode_ordinary(text)))
+
+
+def test_token_counts_of_very_long_white_space(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    texts = ["a" + " " * 1_500_000 + "b", "\n" * 1_200_000, "x\nsame line\nsame line\ny", None]
+    rows = spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "doc_id long, text string")
+    counts = rows.select("doc_id", edits.edited_counts(F.col("text"), edits.line_edits(F.col("text")), path).alias("c")).select("doc_id", "c.*")
+    found = {r.doc_id: r for r in counts.collect()}
+    assert found[0].tokens == 1_500_001 and found[1].tokens == 600_000 and found[2].text == "x\nsame line\ny" and found[3].tokens == 0
 
 
 def test_word_encoder_equals_the_tokenizer():
@@ -113,7 +128,7 @@ def test_word_encoder_equals_the_tokenizer():
 def test_packing_is_gapless_and_tight(spark):
     draw = random.Random(4)
     lengths = [draw.choice([3, 3, 3, draw.randint(1, 64), 64]) for _ in range(3000)]
-    rows = spark.createDataFrame([(k // 2, n, "extra") for k, n in enumerate(lengths)], "doc_id long, length long, sequence string")
+    rows = spark.createDataFrame([(k // 2, n, "extra") for k, n in enumerate(lengths)], "doc_id long, length long, offset string")
     placed = packing.pack(rows, ["doc_id", "length"], 64).collect()
     held = {}
     for r in placed:
@@ -141,6 +156,23 @@ def test_packed_sequences_hold_the_tokens(spark):
     assert found == {k: encode(t) + bytes(4) for k, t in enumerate(texts)}
 
 
+def test_one_of_each_group_stays(spark):
+    copied = " ".join(f"word{k}" for k in range(80))
+    rows = [(5, copied, "a"), (5, copied, "a"), (None, copied, None), (7, copied.upper(), None), (5, "another text under one id", None),
+            (None, "no id of its own", None), (None, "no id of its own", None), (8, None, None), (9, "", None)]
+    kept = corpus_pipeline.keep_one_copy(spark, spark.createDataFrame(rows, DOCS), "").collect()
+    assert sorted((r.doc_id or 0, (r.text or "")[:7]) for r in kept) == [(0, "no id o"), (5, "another"), (5, "word0 w"), (8, "")]
+    assert corpus_pipeline.keep_one_copy(spark, spark.createDataFrame([], DOCS), "").count() == 0
+
+
+def test_hidden_data_keeps_the_other_columns(spark):
+    docs = spark.createDataFrame([(1, "write to ana@mail.example.com", 29, "x"), (2, None, None, None)],  # an invented address
+                                 "doc_id long, text string, n_chars long, source string")
+    found = {r.doc_id: r for r in corpus_pipeline.hide_personal_data(spark, docs, "").collect()}
+    assert found[1].text.startswith("write to ") and "ana@" not in found[1].text and (found[1].n_chars, found[1].source) == (29, "x")
+    assert found[2].text is None and found[2].n_chars is None
+
+
 def test_leaks_without_doc_id_are_dropped(spark, tmp_path):
     passage = " ".join(f"word{k}" for k in range(20))
     spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
