@@ -23,10 +23,14 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 def keep_one_copy(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The document with the smallest doc_id of each near-duplicate group.
 
-    Rows that share a doc_id are one document; rows without one stay.
+    Documents are told apart by doc_id and text together: of equal rows one
+    stays, rows without doc_id are copies like any other (the last to stay), and
+    different texts that share a doc_id are judged each.
     """
-    copies = simhash.near_duplicates(docs, width=3, max_bits=3).where("doc_id <> component_id")
-    return docs.join(copies.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    named = F.coalesce(F.lpad(F.col("doc_id").cast("string"), 20, "0"), F.lit("~"))
+    keyed = docs.withColumn("_key", F.concat(named, F.md5(F.coalesce("text", F.lit("")))))
+    copies = simhash.near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text"), width=3, max_bits=3).where("doc_id <> component_id")
+    return keyed.dropDuplicates(["_key"]).join(copies.select(F.col("doc_id").alias("_key")).distinct(), "_key", "left_anti").select(docs.columns)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -38,7 +42,7 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, with pseudonyms for personal data and ``n_chars`` to match."""
-    text = pseudonyms.pseudonyms(F.col("text"), b"documents")["text"]
+    text = pseudonyms.pseudonyms(F.col("text"), pseudonyms.secret_key(spark))["text"]
     return docs.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
