@@ -17,7 +17,7 @@ from .revenue import revenue
 from .tickets import typed_tickets
 
 
-def _account(name: Column) -> Column:
+def account_name(name: Column) -> Column:
     return F.when(name.isNull(), F.lit("sin dato")).otherwise(normalize_text(name))
 
 
@@ -29,9 +29,9 @@ def profitability(lines: DataFrame, tickets: DataFrame) -> DataFrame:
     missing on one side has 0 there.
     """
     current = upsert.latest_per_key(upsert.clean_nan(lines))
-    earned = current.groupBy(_account(F.col("cliente")).alias("cuenta")).agg(
+    earned = current.groupBy(account_name(F.col("cliente")).alias("cuenta")).agg(
         F.sum("ingresos").alias("ingresos"), F.sum("margen_bruto").alias("margen_bruto"))
-    spent = tickets.groupBy(_account(F.col("cliente")).alias("cuenta")).agg(
+    spent = tickets.groupBy(account_name(F.col("cliente")).alias("cuenta")).agg(
         F.count_distinct("ticket").alias("tickets"), F.sum("horas").alias("horas"), F.sum("costo").alias("costo"))
     both = earned.join(spent, "cuenta", "full").na.fill(0)
     return both.select("cuenta", "ingresos", "margen_bruto", "tickets", "horas", "costo",
