@@ -13,14 +13,15 @@ def in_fold(key: Column, folds: int, fold: int) -> Column:
 
 
 def bounded_sample(rows: DataFrame, label: str, per_label: int, key: str = "doc_id") -> DataFrame:
-    """About ``per_label`` rows of each label at most, chosen by a hash of ``key``, or of ``text`` where that is null.
+    """About ``per_label`` rows of each label at most, chosen by a hash of ``key``, or of ``text``, if there is one, where that is null.
 
     Only the labels are counted and only chosen rows move on, so the sample
     stays as small however many labelled rows there are.  Rows with a null
     label are never chosen.
     """
     counts = {r[0]: r[1] for r in rows.where(F.col(label).isNotNull()).groupBy(label).count().collect()}
-    draw = F.shiftrightunsigned(F.when(F.col(key).isNull(), F.xxhash64("text")).otherwise(F.xxhash64(key)), 2)
+    spare = "text" if "text" in rows.columns else key
+    draw = F.shiftrightunsigned(F.when(F.col(key).isNull(), F.xxhash64(spare)).otherwise(F.xxhash64(key)), 2)
     chosen = F.lit(False)
     for value, count in counts.items():
         chosen = chosen | ((F.col(label) == F.lit(value)) & (draw < min(DRAWS, per_label * DRAWS // count)))
