@@ -6,15 +6,16 @@ positions whose masked hash occurs in the benchmark leave their task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from sondeo.sources.tables import read_table
 
 # Masks over neighbouring words: 1 is hashed, 0 is ignored.  The first hits
 # around a changed word with three right ones on both sides, the second where
-# every third word is changed.
-SEEDS = ("1110111", "11011011")
-REACH = 24  # words compared on each side of a hit
+# every third word is changed.  The last is for items that the first does not fit.
+SEEDS = ("1110111", "11011011", "11111")
+REACH = 24  # words compared on each side of a hit; longer passages are put together from their hits
+WHOLE = 10  # items of fewer words must be copied unchanged
 SKETCH = 1 << 17  # 64-bit words of the sketch of the benchmark's hashes: always 1 MB
 CHANGED = -2  # what a changed word costs, in right ones
 
@@ -33,20 +34,20 @@ def _masked_hash(number: int) -> Column:
 
 
 def _positions(texts: DataFrame, key: str) -> DataFrame:
-    """Every position of every text at which the shortest seed fits."""
+    """Every position of every text at which the shortest seed fits; ``version`` tells apart texts of the same key."""
     last = F.size("codes") - min(map(len, SEEDS))
-    return (texts.select(F.col(key), _codes(F.col("text")).alias("codes"))
-            .select(key, "codes", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))).alias("at")))
+    return (texts.select(F.col(key), F.xxhash64("text").alias("version"), _codes(F.col("text")).alias("codes"))
+            .select(key, "version", "codes", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))).alias("at")))
 
 
-def _around(positions: DataFrame, key: str) -> DataFrame:
-    """Hashes of each position with the words after it and, backwards, before it."""
+def _around(positions: DataFrame, key: str, hashes: list[Column]) -> DataFrame:
+    """``hashes`` of each position with the words after it and, backwards, before it."""
     before = F.least("at", F.lit(REACH))
     return positions.select(
-        F.col(key), "at", F.size("codes").alias("size"),
+        F.col(key), "version", "at", F.size("codes").alias("size"),
         F.slice("codes", F.col("at") + 1, F.lit(REACH + max(map(len, SEEDS)))).alias("after"),
         F.reverse(F.slice("codes", F.col("at") - before + 1, before)).alias("before"),
-        F.explode(F.array(*map(_masked_hash, range(len(SEEDS))))).alias("hash"),
+        F.explode(F.array(*hashes)).alias("hash"),
     ).where("hash IS NOT NULL")
 
 
@@ -65,9 +66,8 @@ def _sketch(hashes: DataFrame) -> DataFrame:
     return dense.select(F.col("all.bits").alias("sketch"))
 
 
-def _extended(one: str, other: str) -> Column:
-    """Best total over the first words of two aligned runs, and where it is reached."""
-    same = F.zip_with(one, other, lambda a, b: F.coalesce(a == b, F.lit(False)))
+def _extended(same: Column) -> Column:
+    """Best total over the first of some aligned words, and how many words reach it."""
     start = F.struct(*[F.lit(0).alias(n) for n in ("seen", "total", "score", "words")])
 
     def step(state: Column, right: Column) -> Column:
@@ -79,36 +79,59 @@ def _extended(one: str, other: str) -> Column:
     return F.aggregate(same, start, step)
 
 
+def _passages(found: DataFrame, place: list[str]) -> DataFrame:
+    """One row for each run of overlapping spans ``first_word, end_word, changed`` at one ``place``."""
+    # Spans at one place are at most as many as the item has words.
+    spans = found.groupBy(*place, "first_word", "end_word").agg(F.first("changed").alias("changed"))
+    order = Window.partitionBy(*place).orderBy("first_word", "end_word")
+    reached = F.max("end_word").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    opened = spans.withColumn("opens", F.when(F.col("first_word") > reached, 1).otherwise(0))
+    runs = opened.withColumn("run", F.sum("opens").over(order)).groupBy(*place, "run").agg(
+        F.min("first_word").alias("first_word"), F.max("end_word").alias("end_word"),
+        F.size(F.array_distinct(F.flatten(F.collect_set("changed")))).alias("changed"))
+    return runs.withColumn("score", F.col("end_word") - F.col("first_word") + (CHANGED - 1) * F.col("changed"))
+
+
 def leaks(docs: DataFrame, benchmark: DataFrame, min_score: int = 10) -> DataFrame:
     """Passages of ``benchmark(item_id, text)`` inside ``docs(doc_id, text)``.
 
     Around each common masked hash, the aligned words of both texts are
-    compared outwards: a right word counts 1, a changed one -2, and the best
-    total must reach ``min_score``, or the number of words of a shorter item.
-    Items with fewer words than the shortest seed match nothing, as do null and
-    empty texts.  Other columns are ignored, repeated rows count once, and a
-    null doc_id or item_id is an id like any other.
-
-    Returns one row for each document and item: ``doc_id, item_id, score,
-    first_word, end_word``, the best passage's place in the document in words.
+    compared outwards: a right word counts 1, a changed one -2.  A passage is
+    found if its best total reaches ``min_score``, or if it holds the whole
+    item with at most one changed word in five (none in items of fewer than
+    ``WHOLE`` words).  Items with fewer words than the shortest seed match
+    nothing, as do null and empty texts.  Other columns are ignored, repeated
+    rows count once, and a null doc_id or item_id is an id like any other.
+
+    Returns one row for each copied passage, however long, and each place where
+    it stands: ``doc_id, item_id, score, first_word, end_word``, the place in
+    the document in words.
     """
-    items = _around(_positions(benchmark, "item_id"), "item_id")
+    first, second, short = map(_masked_hash, range(len(SEEDS)))
+    items = _around(_positions(benchmark, "item_id"), "item_id", [first, second, F.when(F.size("codes") < len(SEEDS[0]), short)])
     sketch = _sketch(items.select("hash")).scalar()
 
     def known(hash_: Column) -> Column:
         (word, bit), (word2, bit2) = _sketch_bits(hash_)
         return (F.getbit(F.get(sketch, word), bit) == 1) & (F.getbit(F.get(sketch, word2), bit2) == 1)
 
-    promising = known(_masked_hash(0)) | known(_masked_hash(1))
-    hits = _around(_positions(docs, "doc_id").where(promising), "doc_id").where(known(F.col("hash")))
-    met = hits.alias("d").join(items.alias("i"), "hash").select(
-        "doc_id", "item_id", F.col("d.at"), F.col("i.size"),
-        _extended("d.after", "i.after").alias("after"), _extended("d.before", "i.before").alias("before"))
-    scored = met.select("doc_id", "item_id", "size", F.struct(
-        (F.col("after.score") + F.col("before.score")).alias("score"), (F.col("at") - F.col("before.words")).alias("first_word"),
-        (F.col("at") + F.col("after.words")).alias("end_word")).alias("best"))
-    return (scored.where(F.col("best.score") >= F.least(F.lit(min_score), "size"))
-            .groupBy("doc_id", "item_id").agg(F.max("best").alias("best")).select("doc_id", "item_id", "best.*"))
+    promising = known(first) | known(second) | known(short)
+    hits = _around(_positions(docs, "doc_id").where(promising), "doc_id", [first, second, short]).where(known(F.col("hash")))
+    same = lambda side: F.zip_with(f"d.{side}", f"i.{side}", lambda a, b: F.coalesce(a == b, F.lit(False)))
+    aligned = hits.alias("d").join(items.alias("i"), "hash").select(
+        "doc_id", "item_id", F.col("d.version").alias("doc_version"), F.col("i.version").alias("item_version"),
+        F.col("d.at"), (F.col("d.at") - F.col("i.at")).alias("shift"), F.col("i.size"), same("after").alias("after"), same("before").alias("before"))
+    scored = aligned.withColumns({"ahead": _extended(F.col("after")), "behind": _extended(F.col("before"))})
+    right = F.size(F.filter("after", lambda w: w)) + F.size(F.filter("before", lambda w: w))
+    spared = F.when(F.col("size") < WHOLE, 0).otherwise(F.floor(F.col("size") / 5))
+    kept = scored.where((F.col("ahead.score") + F.col("behind.score") >= min_score) | (right >= F.col("size") - spared))
+    changed = F.concat(
+        F.transform(F.slice("after", F.lit(1), F.col("ahead.words")), lambda w, k: F.when(~w, F.col("at") + k)),
+        F.transform(F.slice("before", F.lit(1), F.col("behind.words")), lambda w, k: F.when(~w, F.col("at") - 1 - k)))
+    place = ["doc_id", "item_id", "doc_version", "item_version", "shift"]
+    found = kept.select(*place, (F.col("at") - F.col("behind.words")).alias("first_word"), (F.col("at") + F.col("ahead.words")).alias("end_word"),
+                        F.array_compact(changed).alias("changed"))
+    return _passages(found, place).select("doc_id", "item_id", "score", "first_word", "end_word").distinct()
 
 
 def document_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:

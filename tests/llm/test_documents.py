@@ -67,6 +67,22 @@ def test_leaks_tolerate_substitutions(spark):
     assert decontamination.leaks(docs, bench.limit(0)).count() == decontamination.leaks(docs.limit(0), bench).count() == 0
 
 
+def test_leaks_of_any_length_and_place(spark):
+    draw = random.Random(9)
+    words = lambda n: ["".join(draw.choices("abcdefgh", k=7)) for _ in range(n)]
+    long, six, ten, even = words(100), words(6), words(10), words(15)
+    one_changed = ten[:4] + words(1) + ten[5:]
+    three_changed = [words(1)[0] if k in (3, 8, 13) else w for k, w in enumerate(even)]
+    half = words(40) + ten[:5] + words(40) + six[:5]
+    around = words(30)
+    texts = [around + long + around + long, around + six + around, around + one_changed, around + three_changed, half, around + long[:60] + words(3) + long[63:]]
+    docs = spark.createDataFrame([*enumerate(map(" ".join, texts)), (0, " ".join(words(50)))], "doc_id long, text string")
+    bench = spark.createDataFrame([*enumerate(map(" ".join, [long, six, ten, even]))], "item_id long, text string")
+    found = {(r.doc_id, r.item_id, r.score, r.first_word, r.end_word) for r in decontamination.leaks(docs, bench).collect()}
+    assert {f for f in found if f[0] in (0, 1, 5)} == {(0, 0, 100, 30, 130), (0, 0, 100, 160, 260), (1, 1, 6, 30, 36), (5, 0, 91, 30, 130)}
+    assert {f[:2] for f in found if f[0] in (2, 3, 4)} == {(2, 2), (3, 3)}
+
+
 def test_pseudonyms_keep_format_and_links(spark):
     # made-up personal data
     text = "ana@mail.example.com 4111 1111 1111 1111 2001-02-28 GB82WEST12345698765432 10.0.0.1 +1 (212) 555-0123 31/02/2001"
