@@ -6,13 +6,15 @@ positions whose masked hash occurs in the benchmark leave their task.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from sondeo.sources.tables import read_table
 
 # Masks over neighbouring words: 1 is hashed, 0 is ignored.  The first hits
 # around a changed word with three right ones on both sides, the second where
-# every third word is changed.  The last is for items that the first does not fit.
+# every third word is changed.  The last is only for items that the first does not fit.
 SEEDS = ("1110111", "11011011", "11111")
 REACH = 24  # words compared on each side of a hit; longer passages are put together from their hits
 WHOLE = 10  # items of fewer words must be copied unchanged
@@ -79,6 +81,24 @@ def _extended(same: Column) -> Column:
     return F.aggregate(same, start, step)
 
 
+def _aligned(docs: DataFrame, benchmark: DataFrame, seeds: list[int]) -> DataFrame:
+    """Common masked hashes of both tables, and which words around them are the same."""
+    hashes = list(map(_masked_hash, seeds))
+    items = _around(_positions(benchmark, "item_id"), "item_id", hashes)
+    sketch = _sketch(items.select("hash")).scalar()
+
+    def known(hash_: Column) -> Column:
+        (word, bit), (word2, bit2) = _sketch_bits(hash_)
+        return (F.getbit(F.get(sketch, word), bit) == 1) & (F.getbit(F.get(sketch, word2), bit2) == 1)
+
+    promising = reduce(Column.__or__, map(known, hashes))
+    hits = _around(_positions(docs, "doc_id").where(promising), "doc_id", hashes).where(known(F.col("hash")))
+    same = lambda side: F.zip_with(f"d.{side}", f"i.{side}", lambda a, b: F.coalesce(a == b, F.lit(False))).alias(side)
+    return hits.alias("d").join(items.alias("i"), "hash").select(
+        "doc_id", "item_id", F.col("d.version").alias("doc_version"), F.col("i.version").alias("item_version"),
+        F.col("d.at"), (F.col("d.at") - F.col("i.at")).alias("shift"), F.col("i.size"), same("after"), same("before"))
+
+
 def _passages(found: DataFrame, place: list[str]) -> DataFrame:
     """One row for each run of overlapping spans ``first_word, end_word, changed`` at one ``place``."""
     # Spans at one place are at most as many as the item has words.
@@ -107,21 +127,12 @@ def leaks(docs: DataFrame, benchmark: DataFrame, min_score: int = 10) -> DataFra
     it stands: ``doc_id, item_id, score, first_word, end_word``, the place in
     the document in words.
     """
-    first, second, short = map(_masked_hash, range(len(SEEDS)))
-    items = _around(_positions(benchmark, "item_id"), "item_id", [first, second, F.when(F.size("codes") < len(SEEDS[0]), short)])
-    sketch = _sketch(items.select("hash")).scalar()
-
-    def known(hash_: Column) -> Column:
-        (word, bit), (word2, bit2) = _sketch_bits(hash_)
-        return (F.getbit(F.get(sketch, word), bit) == 1) & (F.getbit(F.get(sketch, word2), bit2) == 1)
-
-    promising = known(first) | known(second) | known(short)
-    hits = _around(_positions(docs, "doc_id").where(promising), "doc_id", [first, second, short]).where(known(F.col("hash")))
-    same = lambda side: F.zip_with(f"d.{side}", f"i.{side}", lambda a, b: F.coalesce(a == b, F.lit(False)))
-    aligned = hits.alias("d").join(items.alias("i"), "hash").select(
-        "doc_id", "item_id", F.col("d.version").alias("doc_version"), F.col("i.version").alias("item_version"),
-        F.col("d.at"), (F.col("d.at") - F.col("i.at")).alias("shift"), F.col("i.size"), same("after").alias("after"), same("before").alias("before"))
-    scored = aligned.withColumns({"ahead": _extended(F.col("after")), "behind": _extended(F.col("before"))})
+    words = F.size(_codes(F.col("text")))
+    short = benchmark.where(words.between(len(SEEDS[2]), len(SEEDS[0]) - 1))
+    any_short = short.agg(F.count("*") > 0).scalar()
+    # Searched apart: with all three hashes, the loop over the words would be too large for the JVM to compile.
+    hits = _aligned(docs, benchmark, [0, 1]).unionByName(_aligned(docs.where(any_short), short, [2]))
+    scored = hits.withColumns({"ahead": _extended(F.col("after")), "behind": _extended(F.col("before"))})
     right = F.size(F.filter("after", lambda w: w)) + F.size(F.filter("before", lambda w: w))
     spared = F.when(F.col("size") < WHOLE, 0).otherwise(F.floor(F.col("size") / 5))
     kept = scored.where((F.col("ahead.score") + F.col("behind.score") >= min_score) | (right >= F.col("size") - spared))
