@@ -230,10 +230,16 @@ def quality_warnings(table: DataFrame, large_rows: int = 10000) -> DataFrame:
     return t.select(F.explode(F.filter(items, lambda x: x.isNotNull())).alias("w")).select("w.code", "w.value", "w.pct")
 
 
+def readable_type(semantic_type: Column) -> Column:
+    """A semantic type in the words shown to users."""
+    words = F.create_map(*[F.lit(x) for kv in READABLE_TYPE.items() for x in kv])
+    return F.coalesce(F.element_at(words, semantic_type), semantic_type)
+
+
 def column_map(profile: DataFrame) -> DataFrame:
     """The column map answer: readable type, distinct values, missing share and,
     for numeric columns, readable sum and mean."""
-    tipo = F.coalesce(F.element_at(F.create_map(*[F.lit(x) for kv in READABLE_TYPE.items() for x in kv]), F.col("semantic_type")), F.col("semantic_type"))
+    tipo = readable_type(F.col("semantic_type"))
     is_num = F.col("semantic_type") == "numerica"
     return profile.select(
         F.col("name").alias("columna"), tipo.alias("tipo"), F.col("n_unique").alias("unicos"), F.col("missing_pct").alias("vacios_pct"),

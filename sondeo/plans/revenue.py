@@ -435,7 +435,6 @@ def export_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lines.select(F.get_json_object("value", "$.record_id").cast("long").alias("record_id"), F.col("value").alias("json"))
 
 
-def revenue_current_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge the revenue log into a current-state table keyed by record_id."""
-    table_dir = new_output_dir(spark, "revenue_current")
-    return upsert.merge(spark, revenue(spark, tables_dir), table_dir)
+def revenue_current_upsert(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Merge the revenue log into the current-state table at ``table_dir``, keyed by record_id; a new table if none is named."""
+    return upsert.merge(spark, revenue(spark, tables_dir), table_dir or new_output_dir(spark, "revenue_current"))

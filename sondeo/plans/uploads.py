@@ -10,9 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..functions.phrases import counted, slug
 from ..functions.text import WS_RUN, clip_text
 from ..operators import cells as cellops
 from ..operators.many_tables import answer_questions
+from ..operators.profile import readable_type
 from ..sources import uploads as up
 from ..sources.tables import materialize, new_output_dir, read_table
 
@@ -254,15 +256,47 @@ def answer_upload_questions(questions: DataFrame, parts: dict[str, DataFrame]) -
     return answer_questions(questions, parts["typed"], parts["profiled"].join(tables, "file_id"), "file_id")
 
 
+def field_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fields that recur across the uploaded datasets, under which names and types."""
+    return catalogue_fields(analyse_uploads_parts(spark, tables_dir))
+
+
+def catalogue_fields(parts: dict[str, DataFrame]) -> DataFrame:
+    """One row for each field, from the stages of :func:`analyse_uploads_parts`.
+
+    Columns whose names differ only in case, accents or punctuation are one
+    field.  Cells are counted by column first, so a field that every file has
+    meets one row for each column, not each cell.
+    """
+    filled = parts["typed"].groupBy("file_id", "col_no").agg(F.count("value").alias("filled"))
+    datasets = parts["tables"].where("mode = 'dataset'").select("file_id")
+    columns = parts["profiled"].join(datasets, "file_id", "left_semi").join(filled, ["file_id", "col_no"]).select(
+        slug(F.col("name")).alias("campo"), "file_id", "name", "filled", readable_type(F.col("semantic_type")).alias("tipo"))
+    by_type = columns.groupBy("campo", "tipo").agg(
+        F.count("*").alias("n"), F.sum("filled").alias("filled"), F.collect_set("name").alias("names"))
+    files = columns.groupBy("campo").agg(F.count_distinct("file_id").alias("archivos"))
+    told = F.struct((-F.col("n")).alias("order"), "tipo", F.concat("tipo", F.lit(": "), counted(F.col("n"), "columna", "columnas")).alias("text"))
+    fields = by_type.groupBy("campo").agg(
+        F.sum("n").alias("columnas"), F.array_sort(F.array_distinct(F.flatten(F.collect_list("names")))).alias("nombres"),
+        F.sum("filled").alias("valores"), F.array_sort(F.collect_list(told)).alias("told"))
+    return fields.join(files, "campo").select(
+        "campo", "archivos", "columnas", "nombres", "valores", F.col("told.text").alias("tipos"), (F.size("told") > 1).alias("conflicto"))
+
+
 def upload_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per-file upload analysis; writes each dataset file's typed cells
-    (partitioned by file) and the column profiles to the shared folder, then
-    returns the per-file report."""
+    """What every upload became.
+
+    Also writes, to a folder of its own under the shared folder, this report,
+    each dataset file's typed cells with their column names (partitioned by
+    file), and the column and table profiles.
+    """
     base = new_output_dir(spark, "upload_analysis")
-    report, typed, profiled = analyse_uploads_full(spark, tables_dir)
-    report.write.parquet(f"{base}/report")
+    parts = analyse_uploads_parts(spark, tables_dir)
+    parts["report"].write.parquet(f"{base}/report")
     saved = spark.read.parquet(f"{base}/report")
-    datasets = saved.where(F.col("mode") == "dataset").select("file_id")
-    typed.join(datasets, "file_id", "left_semi").write.partitionBy("file_id").parquet(f"{base}/typed")
-    profiled.write.parquet(f"{base}/column_profiles")
+    names = parts["profiled"].join(saved.where("mode = 'dataset'"), "file_id", "left_semi").select("file_id", "col_no", "name")
+    # The hint gives each file few output files, yet splits one that holds much of all cells.
+    parts["typed"].join(names, ["file_id", "col_no"]).hint("rebalance", "file_id").write.partitionBy("file_id").parquet(f"{base}/typed")
+    parts["profiled"].write.parquet(f"{base}/column_profiles")
+    parts["tables"].write.parquet(f"{base}/table_profiles")
     return saved
