@@ -16,7 +16,7 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from sondeo.sources.tables import materialize, read_table
 
@@ -28,6 +28,7 @@ WIDTH = 3  # words looked at on each side
 DEPTH = 24  # size of a word's vector
 STEP = 768  # words of the first training steps; later ones grow with what was learned
 BATCH = 8192  # words scored at a time, and of the largest training steps
+STRIDE = np.float32(0.3)  # most that a weight moves in one step
 EDGE = 0  # id outside the text; words begin at 1
 # For each place of the window, the words of a piece that have a neighbour there, and those neighbours.
 NEIGHBOURS = [(slice(k, None), slice(None, -k)) for k in range(WIDTH, 0, -1)] + [(slice(None, -k), slice(k, None)) for k in range(1, WIDTH + 1)]
@@ -35,27 +36,34 @@ NEIGHBOURS = [(slice(k, None), slice(None, -k)) for k in range(WIDTH, 0, -1)] +
 
 @dataclass
 class WindowNetwork:
-    """Word vectors for each place of the window, and the two output layers."""
+    """Word vectors for each place of the window, and the two output layers.
 
-    inputs: np.ndarray  # 1 + side * side, DEPTH
+    Words lie in classes of neighbouring ids.  A word costs a score for each
+    class and for each word of its own class; that is least, on average, if the
+    square roots of the probabilities add up to one in every class, so frequent
+    words have small classes.
+    """
+
+    bounds: np.ndarray  # first word of each class, and the number of words
+    inputs: np.ndarray  # 1 + words, DEPTH
     places: np.ndarray  # 2 * WIDTH, DEPTH: how much each place counts
-    classes: np.ndarray  # DEPTH, side
-    members: np.ndarray  # side, DEPTH, side
-    biases: np.ndarray  # side + 1, side: of the classes, then of each class's words
+    classes: np.ndarray  # classes, DEPTH
+    members: np.ndarray  # words, DEPTH
+    class_biases: np.ndarray
+    member_biases: np.ndarray
 
     @classmethod
     def new(cls, frequencies: np.ndarray) -> WindowNetwork:
         """Small random vectors; the biases start at the corpus frequencies, from id 1 on."""
-        side = int(np.ceil(len(frequencies) ** 0.5))
+        share = (1 + frequencies) / (1 + frequencies).sum()
+        _, bounds = np.unique(np.floor(np.cumsum(np.sqrt(share)) - np.sqrt(share) / 2), return_index=True)
         random = np.random.default_rng(5)
-        draw = lambda *shape: random.normal(0, 0.1, shape).astype(np.float32)
-        share = 1 + np.pad(frequencies, (0, side * side - len(frequencies))).reshape(side, side)
-        logs = np.log(np.vstack([share.sum(1), share])).astype(np.float32)
-        return cls(draw(1 + side * side, DEPTH), np.ones((2 * WIDTH, DEPTH), np.float32), draw(DEPTH, side),
-                   draw(side, DEPTH, side), logs - logs.max(1, keepdims=True))
+        draw = lambda rows: random.normal(0, 0.1, (rows, DEPTH)).astype(np.float32)
+        return cls(np.append(bounds, len(share)), draw(1 + len(share)), np.ones((2 * WIDTH, DEPTH), np.float32), draw(len(bounds)),
+                   draw(len(share)), np.log(np.add.reduceat(share, bounds)).astype(np.float32), np.log(share).astype(np.float32))
 
     def parameters(self) -> list[np.ndarray]:
-        return [self.inputs, self.places, self.classes, self.members, self.biases]
+        return [self.inputs, self.places, self.classes, self.members, self.class_biases, self.member_biases]
 
     def _hidden(self, vectors: np.ndarray) -> np.ndarray:
         hidden = np.zeros_like(vectors)
@@ -63,59 +71,83 @@ class WindowNetwork:
             hidden[word] += vectors[near] * place
         return np.tanh(hidden)
 
+    def _by_class(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[tuple[slice, slice]]]:
+        """Places of the predicted words in order of their classes, the words, their classes, and for each class its words' and its own slice."""
+        at = WIDTH + np.flatnonzero(ids[WIDTH:-WIDTH] != EDGE)
+        group = np.searchsorted(self.bounds, ids[at] - 1, "right") - 1
+        order, starts = _runs(group)
+        at, group = at[order], group[order]
+        found = group[starts]
+        return at, ids[at].astype(np.int64) - 1, group, [
+            (slice(*part), slice(*own)) for part, own in zip(
+                zip(starts.tolist(), [*starts[1:].tolist(), len(at)]), zip(self.bounds[found].tolist(), self.bounds[found + 1].tolist()))]
+
     def log_probabilities(self, ids: np.ndarray) -> np.ndarray:
         """Log-probability of each word of a piece of :func:`pieces` given the words around it."""
-        at, side = _predicted(ids), len(self.members)
-        order, runs = _runs((ids[at] - 1) // side)
-        hidden, words = self._hidden(self.inputs[ids])[at[order]], ids[at[order]] - 1
-        found = _log_share(_scores(hidden, self.classes, self.biases[0]), words // side)
-        for group, part in runs:
-            found[part] += _log_share(_scores(hidden[part], self.members[group], self.biases[1 + group]), words[part] % side)
-        result = np.empty_like(found)
-        result[order] = found
-        return result
+        at, words, group, classes = self._by_class(ids)
+        hidden = self._hidden(self.inputs[ids])[at]
+        found = _log_share(_scores(hidden, self.classes, self.class_biases), group)
+        for part, own in classes:
+            found[part] += _log_share(_scores(hidden[part], self.members[own], self.member_biases[own]), words[part] - own.start)
+        return found[np.argsort(at)]
+
+    def text_scores(self, texts: Iterable[np.ndarray]) -> Iterator[float]:
+        """Summed log-probability of each text's words, for texts given as ids."""
+        waiting, held = [], 0
+        for ids in texts:
+            waiting.append(ids)
+            held += len(ids)
+            if held >= BATCH:
+                yield from self._summed(waiting)
+                waiting, held = [], 0
+        yield from self._summed(waiting)
+
+    def _summed(self, texts: list[np.ndarray]) -> list[float]:
+        if not texts:
+            return []
+        logs = np.concatenate([self.log_probabilities(p) for p in pieces(joined(texts), BATCH)])
+        return np.bincount(np.repeat(np.arange(len(texts)), [len(t) for t in texts]), logs, len(texts)).tolist()
 
     def learn(self, ids: np.ndarray, rate: float) -> int:
         """One step of gradient ascent on the log-probabilities of a piece's words; returns their number."""
-        at, side = _predicted(ids), len(self.members)
-        order, runs = _runs((ids[at] - 1) // side)
-        at, vectors = at[order], self.inputs[ids]
-        hidden, words = self._hidden(vectors)[at], ids[at] - 1
+        at, words, group, classes = self._by_class(ids)
+        vectors = self.inputs[ids]
+        hidden = self._hidden(vectors)[at]
         step = np.float32(rate / max(STEP, len(words)))
-        wrong = _missing(_scores(hidden, self.classes, self.biases[0]), words // side)
-        back = wrong.T @ self.classes.T
-        self.classes += step * (wrong @ hidden).T
-        self.biases[0] += step * wrong.sum(1)
-        for group, part in runs:
-            wrong = _missing(_scores(hidden[part], self.members[group], self.biases[1 + group]), words[part] % side)
-            back[part] += wrong.T @ self.members[group].T
-            self.members[group] += step * (wrong @ hidden[part]).T
-            self.biases[1 + group] += step * wrong.sum(1)
+        wrong = _missing(_scores(hidden, self.classes, self.class_biases), group)
+        back = wrong.T @ self.classes
+        self.classes += _limited(step * (wrong @ hidden))
+        self.class_biases += step * wrong.sum(1)
+        for part, own in classes:
+            wrong = _missing(_scores(hidden[part], self.members[own], self.member_biases[own]), words[part] - own.start)
+            back[part] += wrong.T @ self.members[own]
+            self.members[own] += _limited(step * (wrong @ hidden[part]))
+            self.member_biases[own] += step * wrong.sum(1)
         pull, moved = np.zeros_like(vectors), np.zeros_like(vectors)
         pull[at] = back * step * (1 - hidden * hidden)
         for place, (word, near) in zip(self.places, NEIGHBOURS):
             moved[near] += pull[word] * place
             place += np.einsum("nd,nd->d", pull[word], vectors[near])
-        order, runs = _runs(ids)
-        self.inputs[[i for i, _ in runs]] += np.add.reduceat(moved[order], [part.start for _, part in runs])
+        order, starts = _runs(ids)
+        self.inputs[ids[order[starts]]] += _limited(np.add.reduceat(moved[order], starts))
         return len(words)
 
 
-def _predicted(ids: np.ndarray) -> np.ndarray:
-    return WIDTH + np.flatnonzero(ids[WIDTH:-WIDTH] != EDGE)
+def _limited(change: np.ndarray) -> np.ndarray:
+    """At most ``STRIDE`` for each number, so that words that fill a small corpus don't overshoot."""
+    return np.clip(change, -STRIDE, STRIDE, out=change)
 
 
-def _runs(values: np.ndarray) -> tuple[np.ndarray, list[tuple[int, slice]]]:
-    """The order that sorts ``values``, and where each value lies in it."""
+def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts ``values``, and where each value begins in it."""
     order = np.argsort(values, kind="stable")
     ordered = values[order]
-    starts = np.flatnonzero(np.concatenate([[len(values) > 0], ordered[1:] != ordered[:-1]])[:len(values)]).tolist()
-    return order, [(int(ordered[a]), slice(a, b)) for a, b in zip(starts, [*starts[1:], len(values)])]
+    return order, np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]])[:len(values)])
 
 
 def _scores(hidden: np.ndarray, layer: np.ndarray, biases: np.ndarray) -> np.ndarray:
     """One column of scores for each word, less its largest; sums over columns are the fast ones."""
-    scores = layer.T @ hidden.T
+    scores = layer @ hidden.T
     scores += biases[:, None]
     scores -= scores.max(0)
     return scores
@@ -221,6 +253,18 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(counted, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def encoded(docs: DataFrame, known: Vocabulary) -> DataFrame:
+    """``docs`` with ``ids, share, rest`` in place of ``text``: the ids of its words, as
+    bytes, their summed log-shares and the words that the vocabulary does not hold."""
+    @F.arrow_udf("struct<ids:binary,share:double,rest:array<binary>>")
+    def encode(texts: pa.Array) -> pa.Array:
+        ids, shares, rest = zip(*(known.encode(_split(t.as_py())) for t in texts)) if len(texts) else ((), (), ())
+        return pa.StructArray.from_arrays([pa.array([i.tobytes() for i in ids], pa.binary()), pa.array(shares, pa.float64()),
+                                           pa.array(rest, pa.list_(pa.binary()))], ["ids", "share", "rest"])
+
+    return docs.withColumn("text", encode("text")).select(*(c for c in docs.columns if c != "text"), "text.*")
+
+
 @dataclass
 class Likelihood:
     """A trained network with its vocabulary."""
@@ -233,54 +277,39 @@ class Likelihood:
 
         Words that the vocabulary does not hold count as met once.
         """
-        return ((score, words) for score, words, _ in self.details(texts))
+        found = [self.vocabulary.encode(_split(t)) for t in texts]
+        return ((score + share, len(ids)) for score, (ids, share, _) in zip(self.network.text_scores(ids for ids, _, _ in found), found))
 
-    def details(self, texts: Iterable[str | None]) -> Iterator[tuple[float, int, list[bytes]]]:
-        """:meth:`scores` with the words that the vocabulary does not hold."""
-        waiting, held = [], 0
-        for text in texts:
-            waiting.append(self.vocabulary.encode(_split(text)))
-            held += len(waiting[-1][0])
-            if held >= BATCH:
-                yield from self._scored(waiting)
-                waiting, held = [], 0
-        yield from self._scored(waiting)
 
-    def _scored(self, texts: list[tuple[np.ndarray, float, list[bytes]]]) -> Iterator[tuple[float, int, list[bytes]]]:
-        if not texts:
-            return
-        ids, shares, rest = zip(*texts)
-        sizes = [len(i) for i in ids]
-        logs = np.concatenate([self.network.log_probabilities(p) for p in pieces(joined(ids), BATCH)])
-        total = np.bincount(np.repeat(np.arange(len(ids)), sizes), logs, len(ids)) + shares
-        yield from zip(total.tolist(), sizes, rest)
+def train(docs: DataFrame, **settings: float) -> Likelihood:
+    """Train on every word of every document of ``docs(text)``; the settings are those of :func:`learned`."""
+    known, frequencies = vocabulary(materialize(word_counts(docs)))
+    return Likelihood(known, learned(materialize(encoded(docs.select("text"), known)), frequencies, **settings))
 
 
-def train(docs: DataFrame, rounds: int = 2, rate: float = 5.0, shards: int = 32, counts: DataFrame | None = None) -> Likelihood:
-    """Train on every word of every document of ``docs(text)``.
+def learned(texts: DataFrame, frequencies: np.ndarray, rounds: int = 2, rate: float = 5.0, shards: int = 32) -> WindowNetwork:
+    """Network trained on every word of ``texts(ids)``.
 
-    Vocabulary and frequencies come from ``counts``, the :func:`word_counts` of
-    ``docs``, which are taken here if not given.  The texts are dealt out to the rounds, so that each is learned once and whole.
+    The texts are dealt out to the rounds, so that each is learned once and whole.
     In each round every task starts from the same network, learns from its own
     documents and returns the network it ended with; the mean, weighted by the
     words seen, starts the next round.  Networks are averaged in ``shards``
     tasks first, so the driver receives that many at most.
     """
-    known, frequencies = vocabulary(counts or materialize(word_counts(docs)))
     network = WindowNetwork.new(frequencies)
     for number in range(rounds):
-        part = docs.where(F.pmod(F.xxhash64("text"), F.lit(rounds)) == number)
-        network = _average(_trained(part, known, network, rate / (1 + number)), network, shards)
-    return Likelihood(known, network)
+        part = texts.where(F.pmod(F.xxhash64("ids"), F.lit(rounds)) == number)
+        network = _average(_trained(part, network, rate / (1 + number)), network, shards)
+    return network
 
 
-def _trained(docs: DataFrame, known: Vocabulary, network: WindowNetwork, rate: float) -> DataFrame:
+def _trained(texts: DataFrame, network: WindowNetwork, rate: float) -> DataFrame:
     """One row for each task: the words it learned from and its network."""
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = WindowNetwork(*(p.copy() for p in network.parameters()))
+        own = WindowNetwork(network.bounds, *(p.copy() for p in network.parameters()))
         learned, waiting, held = 0, [], 0
-        for text in (t for batch in batches for t in batch.column(0)):
-            waiting.append(known.encode(_split(text.as_py()))[0])
+        for ids in (i for batch in batches for i in batch.column(0)):
+            waiting.append(np.frombuffer(ids.as_buffer(), np.uint16))
             held += len(waiting[-1])
             size = min(BATCH, max(STEP, learned // 16))
             if held >= size:
@@ -291,7 +320,7 @@ def _trained(docs: DataFrame, known: Vocabulary, network: WindowNetwork, rate: f
         if learned:
             yield _packed(learned, own.parameters())
 
-    return docs.select("text").mapInArrow(learn, "learned long, network binary")
+    return texts.select("ids").mapInArrow(learn, "learned long, network binary")
 
 
 def _packed(learned: int, parameters: list[np.ndarray]) -> pa.RecordBatch:
@@ -317,31 +346,35 @@ def _average(networks: DataFrame, before: WindowNetwork, shards: int) -> WindowN
     if not total:
         return before
     sizes = np.cumsum([p.size for p in before.parameters()])[:-1]
-    return WindowNetwork(*(part.reshape(p.shape).astype(np.float32) for part, p in zip(np.split(flat, sizes), before.parameters())))
+    return WindowNetwork(before.bounds, *(part.reshape(p.shape).astype(np.float32) for part, p in zip(np.split(flat, sizes), before.parameters())))
 
 
-def pseudo_likelihoods(docs: DataFrame, counts: DataFrame, model: Likelihood) -> DataFrame:
-    """``doc_id, log_likelihood, words`` of every row of ``docs(doc_id, text)``.
+def pseudo_likelihoods(docs: DataFrame, **settings: float) -> DataFrame:
+    """``doc_id, log_likelihood, words`` of every row of ``docs(doc_id, text)``
+    under a network trained on all of them with the settings of :func:`learned`.
 
-    Words too rare to be held in memory get their share of the probability
-    from ``counts``, the :func:`word_counts` that the model was trained with.
+    Repeated rows are learned and returned as often as they occur; other columns
+    are ignored.  Texts are split into words twice: to count them, and to write
+    the ids from which the network learns and scores.  Words too rare to be held
+    in memory get their share of the probability from the table of counts.
     """
-    @F.arrow_udf("struct<score:double,words:long,rest:array<binary>>")
-    def scored(texts: pa.Array) -> pa.Array:
-        scores, words, rest = zip(*model.details(t.as_py() for t in texts)) if len(texts) else ((), (), ())
-        return pa.StructArray.from_arrays([pa.array(scores, pa.float64()), pa.array(words, pa.int64()), pa.array(rest, pa.list_(pa.binary()))],
-                                          ["score", "words", "rest"])
-
-    found = materialize(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", scored("text").alias("found")))
-    more = (found.select("row", F.explode("found.rest").alias("word")).join(counts.where("n > 1"), "word")
+    counts = materialize(word_counts(docs))
+    known, frequencies = vocabulary(counts)
+    texts = materialize(encoded(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text"), known))
+    network = learned(texts, frequencies, **settings)
+
+    @F.arrow_udf("double")
+    def scored(ids: pa.Array) -> pa.Array:
+        return pa.array(network.text_scores(np.frombuffer(i.as_buffer(), np.uint16) for i in ids), pa.float64())
+
+    more = (texts.select("row", F.explode("rest").alias("word")).join(counts.where("n > 1"), "word")
             .groupBy("row").agg(F.sum(F.log("n")).alias("more")))
-    return found.select("row", "doc_id", "found.score", "found.words").join(more, "row", "left").select(
+    found = texts.select("row", "doc_id", (scored("ids") + F.col("share")).alias("score"), (F.length("ids") / 2).cast("long").alias("words"))
+    return found.join(more, "row", "left").select(
         "doc_id", (F.col("score") + F.coalesce("more", F.lit(0.0))).alias("log_likelihood"), "words")
 
 
 def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every document by a network trained on all of them; ``per_word`` compares texts of any length."""
-    docs = read_table(spark, tables_dir, "documents")
-    counts = materialize(word_counts(docs))
-    found = pseudo_likelihoods(docs, counts, train(docs, counts=counts))
+    found = pseudo_likelihoods(read_table(spark, tables_dir, "documents"))
     return found.withColumn("per_word", F.when(F.col("words") > 0, F.col("log_likelihood") / F.col("words")))

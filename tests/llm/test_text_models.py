@@ -6,6 +6,7 @@ import math
 import random
 from zlib import crc32
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -85,6 +86,21 @@ def test_likelihood_prefers_word_order_of_the_corpus(spark):
     assert list(likelihood.train(docs.limit(0)).scores(["new words"]))[0][1] == 2
 
 
+def test_probabilities_of_all_words_at_a_place_add_up_to_one():
+    frequencies = np.array([900, 400, 400, 90, 20, 9, 1, 1, 0, 0, 0, 7])
+    network = likelihood.WindowNetwork.new(frequencies)
+    text = np.array([1, 5, 2, 12, 3, 3, 1], np.uint16)
+    for _ in range(20):
+        network.learn(likelihood.joined([text]), 5.0)
+    for place in range(len(text)):
+        total = 0.0
+        for word in range(1, 1 + len(frequencies)):
+            changed = text.copy()
+            changed[place] = word
+            total += np.exp(network.log_probabilities(likelihood.joined([changed]))[place])
+        assert abs(total - 1) < 1e-5
+
+
 def test_samples_stay_bounded_for_any_number_of_rows(spark):
     rows = spark.range(40_000).selectExpr("id AS doc_id", "CAST(id % 4 = 0 AS int) AS label")
     counts = {r.label: r["count"] for r in bounded_sample(rows, "label", 500).groupBy("label").count().collect()}
@@ -109,8 +125,7 @@ def test_rare_words_score_by_their_own_counts(spark, monkeypatch, held):
     frequent = " ".join(f"w{k}" for k in range(3100))
     texts = [frequent] * 60 + [often] * 50 + [once]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(2)
-    counts = likelihood.word_counts(docs).localCheckpoint()
-    found = {r.doc_id: r for r in likelihood.pseudo_likelihoods(docs, counts, likelihood.train(docs, counts=counts)).collect()}
+    found = {r.doc_id: r for r in likelihood.pseudo_likelihoods(docs).collect()}
     assert len(found) == len(texts) and found[0].words == 3100
     assert abs(found[60].log_likelihood - found[110].log_likelihood - math.log(50)) < 1e-5
 
