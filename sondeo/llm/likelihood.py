@@ -353,8 +353,8 @@ def pseudo_likelihoods(docs: DataFrame, **settings: float) -> DataFrame:
     """``doc_id, log_likelihood, words`` of every row of ``docs(doc_id, text)``
     under a network trained on all of them with the settings of :func:`learned`.
 
-    Repeated rows are learned and returned as often as they occur; other columns
-    are ignored.  Texts are split into words twice: to count them, and to write
+    Repeated rows are learned and returned as often as they occur; null texts and
+    texts without words score 0; other columns are ignored.  Texts are split into words twice: to count them, and to write
     the ids from which the network learns and scores.  Words too rare to be held
     in memory get their share of the probability from the table of counts.
     """

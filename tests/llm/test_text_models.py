@@ -86,6 +86,15 @@ def test_likelihood_prefers_word_order_of_the_corpus(spark):
     assert list(likelihood.train(docs.limit(0)).scores(["new words"]))[0][1] == 2
 
 
+def test_likelihoods_of_odd_rows(spark):
+    rows = [(1, "a b a b", "x"), (1, "a b a b", "x"), (None, "a b", "y"), (2, None, "z"), (3, " \n ", None), (4, "a " * 50_000, "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, ids string").withColumn("row", F.lit(0)).withColumn("rest", F.lit("r"))
+    found = sorted(((r.doc_id or 0, r.words, r.log_likelihood) for r in likelihood.pseudo_likelihoods(docs).collect()))
+    assert [f[:2] for f in found] == [(0, 2), (1, 4), (1, 4), (2, 0), (3, 0), (4, 50_000)]
+    assert found[1] == found[2] and found[3][2] == found[4][2] == 0 and all(math.isfinite(f[2]) for f in found)
+    assert likelihood.pseudo_likelihoods(docs.limit(0)).count() == 0
+
+
 def test_probabilities_of_all_words_at_a_place_add_up_to_one():
     frequencies = np.array([900, 400, 400, 90, 20, 9, 1, 1, 0, 0, 0, 7])
     network = likelihood.WindowNetwork.new(frequencies)
