@@ -73,6 +73,18 @@ def _once(nodes: np.ndarray, distance: np.ndarray) -> np.ndarray:
     return np.where(again, np.inf, distance)
 
 
+def _nearest_list(points: np.ndarray, centroids: np.ndarray, burden: np.ndarray) -> tuple[np.ndarray, float]:
+    """The nearest centroid of each point, and the standard deviation of all distances, a thousand points at a time."""
+    lengths, near, total, squares = (centroids ** 2).sum(1), [], 0.0, 0.0
+    for start in range(0, len(points), 1000):
+        distance = lengths - 2 * points[start:start + 1000] @ centroids.T
+        near.append(np.argmin(distance + burden, axis=1))
+        total += distance.sum(dtype=np.float64)
+        squares += (distance.astype(np.float64) ** 2).sum()
+    count = len(points) * len(centroids)
+    return np.concatenate(near), float(np.sqrt(max(0.0, squares / count - (total / count) ** 2)))
+
+
 def fit_graph(sample: np.ndarray, reach: float, lists: int, rounds: int = 10, degree: int = 16) -> CentroidGraph:
     """Balanced k-means over a sample: a list that is fuller than the mean gets a longer distance."""
     graph = CentroidGraph(np.zeros((0, 0), np.float32), np.zeros((0, 0), np.int64), reach)
@@ -80,13 +92,12 @@ def fit_graph(sample: np.ndarray, reach: float, lists: int, rounds: int = 10, de
     centroids = points[random.choice(len(points), min(lists, len(points)), replace=False)]
     burden = np.zeros(len(centroids))
     for _ in range(rounds):
-        distance = (centroids ** 2).sum(1) - 2 * points @ centroids.T
-        near = np.argmin(distance + burden, axis=1)
+        near, spread = _nearest_list(points, centroids, burden)
         sizes = np.bincount(near, minlength=len(centroids))
         sums = np.zeros_like(centroids)
         np.add.at(sums, near, points)
         centroids = np.where(sizes[:, None] > 0, sums / np.maximum(1, sizes)[:, None], centroids).astype(np.float32)
-        burden += 0.02 * distance.std() * (sizes / max(1, sizes.mean()) - 1)
+        burden += 0.02 * spread * (sizes / max(1, sizes.mean()) - 1)
     apart = (centroids ** 2).sum(1) - 2 * centroids @ centroids.T
     near = np.argsort(apart, axis=1)[:, 1:degree + 1]
     far = random.integers(0, len(centroids), (len(centroids), 2))
@@ -140,27 +151,40 @@ def _blocks(rows: DataFrame, name: str, size: int = 512) -> DataFrame:
             .agg(F.collect_list(F.struct("id", "vector", "ids")).alias(name)).drop("part"))
 
 
+FOUND = pa.struct([("query", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())])
+
+
+def _best_of_block(asked: pa.StructArray, held: pa.StructArray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Query ids, vector ids and scores of the ``k`` best ids in ``held`` for each query."""
+    q, x = (_matrix(a.field("vector")).astype(np.float64) for a in (asked, held))
+    scores = q @ x.T
+    last = len(x) - min(k, len(x))
+    least = np.partition(scores, last, axis=1)[:, last]
+    slack = 1e-12 * np.linalg.norm(q, axis=1) * np.linalg.norm(x, axis=1).max()  # equal scores can differ by rounding
+    query, at = np.nonzero(scores >= (least - slack)[:, None])  # with all that tie with the last
+    exact = np.concatenate([(x[at[i:i + 4096]] * q[query[i:i + 4096]]).sum(1) for i in range(0, len(at), 4096)])
+    ids = held.field("ids")
+    copies = ids.value_lengths().to_numpy()
+    each = copies[at]
+    place = np.arange(each.sum()) - np.repeat(np.cumsum(each) - each, each)
+    found = ids.flatten().to_numpy()[np.repeat((np.cumsum(copies) - copies)[at], each) + place]
+    query, exact = np.repeat(query, each), np.repeat(exact, each)
+    order = np.lexsort((found, -exact, query))
+    order = order[np.arange(len(order)) - np.searchsorted(query[order], query[order]) < k]
+    return asked.field("id").to_numpy()[query[order]], found[order], exact[order]
+
+
 def _best(k: int):
-    """Function of a block of queries and a block of points: the ``k`` best ids for each query."""
+    """Function of a block of queries and a block of points: the ``k`` best ids for each query.
+
+    The answers of a batch stay in flat arrays, as it can hold hundreds of full blocks.
+    """
     @F.arrow_udf("array<struct<query:long,vec_id:long,score:double>>")
     def best(queries: pa.Array, points: pa.Array) -> pa.Array:
-        result = []
-        for asked, held in zip(queries, points):
-            asked, held = asked.values, held.values
-            q, x = (_matrix(a.field("vector")).astype(np.float64) for a in (asked, held))
-            ids = held.field("ids").to_pylist()
-            scores = q @ x.T
-            last = len(x) - min(k, len(x))
-            least = np.partition(scores, last, axis=1)[:, last]
-            slack = 1e-12 * np.linalg.norm(q, axis=1) * np.linalg.norm(x, axis=1).max()  # equal scores can differ by rounding
-            top = map(np.flatnonzero, scores >= (least - slack)[:, None])  # with all that tie with the last
-            rows = []
-            for query, vector, chosen in zip(asked.field("id").to_pylist(), q, top):
-                exact = (x[chosen] * vector).sum(1)
-                found = sorted((-s, i) for s, at in zip(exact.tolist(), chosen) for i in ids[at])[:k]
-                rows += [{"query": query, "vec_id": i, "score": -s} for s, i in found]
-            result.append(rows)
-        return pa.array(result, pa.list_(pa.struct([("query", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())])))
+        found = [_best_of_block(asked.values, held.values, k) for asked, held in zip(queries, points)]
+        ends = np.cumsum([0, *(len(scores) for _, _, scores in found)]).astype(np.int32)
+        rows = pa.StructArray.from_arrays([pa.array(np.concatenate(column)) for column in zip(*found)], fields=list(FOUND))
+        return pa.ListArray.from_arrays(pa.array(ends), rows)
 
     return best
 
@@ -198,9 +222,10 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, list_s
     asked = queries.select("id", "vector", F.array().cast("array<long>").alias("ids"),
                            F.explode(probed_lists(F.col("vector"), graph, probes, ratio)).alias("list"))
     met = _blocks(materialize(asked), "queries").join(_blocks(materialize(lists), "points"), "list")
-    found = (met.select(F.inline(_best(k + 1)(F.col("queries"), F.col("points")))).distinct()
-             .withColumn("n", F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")))
-             .where(F.col("n") <= k + 1).groupBy("query")
+    # a vector met in several lists has one place, so each task keeps only its best before the shuffle
+    place = F.dense_rank().over(Window.partitionBy("query").orderBy(F.desc("score"), "vec_id"))
+    found = (met.select(F.inline(_best(k + 1)(F.col("queries"), F.col("points")))).withColumn("n", place)
+             .where(F.col("n") <= k + 1).distinct().groupBy("query")
              .agg(F.array_sort(F.collect_list(F.struct("n", "vec_id", "score"))).alias("found")))
     answered = own.join(queries, "vector").select("vec_id", F.col("id").alias("query")).join(found, "query")
     others = F.slice(F.filter("found", lambda f: f["vec_id"] != F.col("vec_id")), 1, k)

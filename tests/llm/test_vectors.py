@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import tracemalloc
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from sondeo.llm.neighbours import nearest_neighbours
+from sondeo.llm.neighbours import _best, nearest_neighbours
 
 
 def test_recall_and_exact_scores(spark):
@@ -47,3 +49,15 @@ def test_ties_go_to_the_smaller_id(spark):
     table = spark.createDataFrame([(0, [1.0] * 12), *zip(ids.tolist(), vectors)], "vec_id long, embedding array<float>")
     found = nearest_neighbours(table, F.col("vec_id") == 0, k=10).orderBy("rank").collect()
     assert [(r.vec_id, r.score) for r in found] == [(k, 3.0) for k in range(1, 11)]
+
+
+def test_a_batch_of_full_blocks_needs_little_memory(spark):
+    random = np.random.default_rng(4)
+    rows = [{"id": i, "vector": v, "ids": [i]} for i, v in enumerate(random.normal(size=(512, 8)).tolist())]
+    blocks = pa.array([rows] * 60, pa.list_(pa.struct([("id", pa.int64()), ("vector", pa.list_(pa.float32())), ("ids", pa.list_(pa.int64()))])))
+    tracemalloc.start()
+    found = _best(21).func(blocks, blocks)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert [len(f) for f in found] == [512 * 21] * 60
+    assert peak < 100e6
