@@ -29,5 +29,5 @@ def json_lines(df: DataFrame) -> Column:
 
 
 def write_json_lines(df: DataFrame, path: str) -> None:
-    """Write every row as one JSON line (text files) under ``path``."""
-    df.select(json_lines(df).alias("value")).write.mode("errorifexists").text(path)
+    """Write every row as one JSON line (gzipped text files) under ``path``."""
+    df.select(json_lines(df).alias("value")).write.mode("errorifexists").text(path, compression="gzip")

@@ -3,12 +3,14 @@ splitting, delimiter votes, JSON re-indenting and header detection."""
 
 from __future__ import annotations
 
+import gzip
 import json
 
 from pyspark.sql import functions as F
 
 from sondeo.sources import grid as gr
 from sondeo.sources import uploads as up
+from sondeo.sources.sink import write_json_lines
 
 
 def test_decode_fallback_and_bom(spark):
@@ -119,3 +121,11 @@ def test_header_detection(spark):
     assert cat == {"Datos": "dataset", "Notas": "documental o auxiliar", "Vacia": "vacía"}
     blank = {(r.sheet_name, r.row_idx) for r in gr.blank_rows(gr.dedupe(g)).collect()}
     assert blank == {("Datos", 1), ("Vacia", 0)}
+
+
+def test_json_lines_are_written_compressed(spark, tmp_path):
+    rows = spark.createDataFrame([(1, float("nan"), "año"), (2, 1.5, None)], "id long, v double, t string").coalesce(1)
+    write_json_lines(rows, str(tmp_path / "out"))
+    files = list((tmp_path / "out").glob("part-*"))
+    assert [f.suffix for f in files] == [".gz"]
+    assert gzip.decompress(files[0].read_bytes()).decode().splitlines() == ['{"id":1,"v":null,"t":"año"}', '{"id":2,"v":1.5,"t":null}']
