@@ -9,13 +9,14 @@ again gives the same table (idempotent).
 
 The winner per record_id is the latest ``cargado_en``; then the greater
 ``ingresos`` (nulls lowest); then a hash of the whole row, so the choice
-does not depend on input order.  It is one grouped ``max_by`` with partial
-aggregation; record ids repeat only a few times, so no key is hot.
+does not depend on input order.  Rows are shuffled and sorted once, with only
+the columns that are read later; record ids repeat only a few times, so no key
+is hot.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.numbers import clean_double
@@ -47,12 +48,9 @@ def current(spark: SparkSession, table_dir: str) -> DataFrame | None:
 def latest_per_key(rows: DataFrame, key: str = "record_id", time_col: str = "cargado_en", tie: str = "ingresos") -> DataFrame:
     """One row per key: latest ``time_col``, then greatest ``tie`` (nulls
     lowest), then the greatest row hash."""
-    cols = rows.columns
-    order = F.struct(
-        F.col(time_col), F.col(tie).isNotNull(), F.col(tie), F.xxhash64(*[F.col(c) for c in cols]),
-    )
-    best = rows.groupBy(key).agg(F.max_by(F.struct(*[F.col(c) for c in cols]), order).alias("r"))
-    return best.select("r.*")
+    newest = Window.partitionBy(key).orderBy(F.desc(time_col), F.desc(tie), F.desc("_hash"))
+    marked = rows.withColumn("_hash", F.xxhash64(*rows.columns))
+    return marked.withColumn("_newer", F.lag(F.lit(True)).over(newest)).where("_newer IS NULL").drop("_hash", "_newer")
 
 
 def clean_nan(rows: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ NaN becomes null, and merging again changes nothing."""
 from __future__ import annotations
 
 import datetime as dt
+import re
 import uuid
 
 from sondeo.sources.tables import shared_dir
@@ -32,3 +33,11 @@ def test_upsert_latest_wins_and_is_idempotent(spark):
     again = sorted(tuple(r) for r in upsert.merge(spark, lines(spark, rows), table).collect())
     assert again == sorted(tuple(r) for r in first.values())
     assert upsert.current(spark, table).count() == 3
+
+
+def test_only_needed_columns_are_shuffled(spark, capsys):
+    rows = lines(spark, [(1, 10.0, 5.0, 1.0, "Activo", dt.datetime(2025, 1, 1))])
+    upsert.latest_per_key(rows).select("margen_bruto").explain("formatted")
+    shuffles = [part for part in capsys.readouterr().out.split("\n\n") if re.match(r"\(\d+\) Exchange", part.strip())]
+    assert len(shuffles) == 1
+    assert set(re.findall(r"(\w+)#", shuffles[0].split("Arguments")[0])) == {"record_id", "ingresos", "margen_bruto", "cargado_en", "_hash"}
