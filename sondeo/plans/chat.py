@@ -40,10 +40,14 @@ def _roles(df: DataFrame) -> tuple[list[str], list[str]]:
 
 def group_rankings(df: DataFrame, dims: list[str], metrics: list[str], k: int = MAX_N) -> DataFrame:
     """dimension, metric, label, value, rank_desc, rank_asc: the k best and
-    k worst labels of every (dimension, metric) pair."""
-    labels = F.explode(F.array(*[F.struct(F.lit(d).alias("dimension"), group_label(F.col(d)).alias("label")) for d in dims]))
-    base = df.select(labels.alias("l"), *[clean_double(F.col(m)).alias(m) for m in metrics]).select("l.*", *metrics)
-    sums = base.groupBy("dimension", "label").agg(*[F.sum(m).alias(m) for m in metrics])
+    k worst labels of every (dimension, metric) pair.
+
+    Rows are summed by the values as stored, so that each different value, not
+    each row, is made a label."""
+    stored = F.explode(F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(d).cast("string").alias("stored")) for d in dims]))
+    base = df.select(stored.alias("l"), *[clean_double(F.col(m)).alias(m) for m in metrics]).select("l.*", *metrics)
+    sums = base.groupBy("dimension", "stored").agg(*[F.sum(m).alias(m) for m in metrics])
+    sums = sums.groupBy("dimension", group_label(F.col("stored")).alias("label")).agg(*[F.sum(m).alias(m) for m in metrics])
     long = sums.select("dimension", "label", F.explode(F.array(*[
         F.struct(F.lit(m).alias("metric"), F.col(m).alias("value")) for m in metrics])).alias("m")).select(
         "dimension", "label", "m.metric", "m.value").where(F.col("value").isNotNull())

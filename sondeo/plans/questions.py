@@ -92,8 +92,9 @@ def _numeric_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def metric_column_match(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The numeric column each revenue question most likely means."""
     cand = _numeric_candidates(spark, tables_dir)
-    score = tagging.metric_score(F.col("qn"), F.col("cn"), F.col("nonnull") / F.greatest(F.col("rows"), F.lit(1)))
-    return tagging.best_match(_table_questions(spark, tables_dir), cand, score, "metric")
+    score = tagging.metric_score(F.col("qn"), F.col("cn"), F.col("nonnull") / F.greatest(F.col("rows"), F.lit(1)),
+                                 F.col("asked"), F.col("named"))
+    return tagging.best_match(_table_questions(spark, tables_dir), cand, score, "metric", tagging.METRIC_HINTS)
 
 
 def _dimension_candidates(cand: DataFrame, text_limit: F.Column) -> DataFrame:
@@ -105,8 +106,8 @@ def _dimension_candidates(cand: DataFrame, text_limit: F.Column) -> DataFrame:
 def dimension_column_match(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The grouping column each revenue question most likely means."""
     cand = _dimension_candidates(_candidates(spark, tables_dir), F.lit(80))
-    score = tagging.dimension_score(F.col("qn"), F.col("cn"), F.col("n_unique"))
-    return tagging.best_match(_table_questions(spark, tables_dir), cand, score, "dimension")
+    score = tagging.dimension_score(F.col("qn"), F.col("cn"), F.col("n_unique"), F.col("asked"), F.col("named"))
+    return tagging.best_match(_table_questions(spark, tables_dir), cand, score, "dimension", tagging.DIMENSION_HINTS)
 
 
 def date_column_match(spark: SparkSession, tables_dir: str) -> DataFrame:

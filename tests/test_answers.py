@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from sondeo.operators.stats import exact_median
-from sondeo.plans.chat import metric_anomalies, metric_kpis, metric_trends
+from sondeo.plans.chat import group_rankings, metric_anomalies, metric_kpis, metric_trends
 
 
 def test_anomalies_and_trend_of_each_metric(spark):
@@ -27,3 +27,13 @@ def test_median_where_one_value_holds_most_rows(spark):
     df = spark.range(30_000).selectExpr("CASE WHEN id % 5 < 2 THEN 7.0D ELSE CAST(id % 14 AS double) END AS v")
     values = sorted(r.v for r in df.collect())
     assert exact_median(df, "v").first().median == (values[14_999] + values[15_000]) / 2
+
+
+def test_labels_are_made_once_for_each_stored_value(spark, capsys):
+    rows = spark.createDataFrame([("  Norte ", 1.0), ("Norte", 2.0), (None, 4.0), ("Sur", float("nan"))], "zona string, v double")
+    ranked = group_rankings(rows, ["zona"], ["v"])
+    assert {(r.label, r.value, r.rank_desc, r.rank_asc) for r in ranked.collect()} == {("Sin dato", 4.0, 1, 2), ("Norte", 3.0, 2, 1)}
+    capsys.readouterr()
+    ranked.explain("formatted")
+    scans = [p for p in capsys.readouterr().out.split("\n\n") if "Generate" in p.split("\n")[0]]
+    assert scans and not any("regexp_replace" in p for p in scans)

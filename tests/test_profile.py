@@ -23,3 +23,13 @@ def test_numbers_are_counted_without_their_text(spark, capsys):
     profile.column_stats(rows).select("name", "n_unique").explain("formatted")
     shuffles = [p.split("Arguments")[0] for p in capsys.readouterr().out.split("\n\n") if re.match(r"\(\d+\) Exchange", p.strip())]
     assert any(set(re.findall(r"(\w+)#", s)) == {"column", "key"} for s in shuffles)
+
+
+def test_hints_are_looked_up_once_in_each_question(spark):
+    asked = spark.createDataFrame([(1, "ventas y margen por cliente"), (2, "")], "question_id int, qn string")
+    columns = spark.createDataFrame([(1, "margen", "margen"), (2, "ventas", "ventas netas")], "ordinal int, name string, cn string")
+    score = tagging.metric_score(F.col("qn"), F.col("cn"), F.lit(1.0), F.col("asked"), F.col("named"))
+    found = tagging.best_match(asked, columns, score, "metric", tagging.METRIC_HINTS).orderBy("question_id").collect()
+    alone = asked.crossJoin(columns).select(tagging.metric_score(F.col("qn"), F.col("cn"), F.lit(1.0)).alias("s"), "question_id", "name").collect()
+    assert {(r.question_id, r.metric, r.score) for r in found} <= {(r.question_id, r.name, r.s) for r in alone}
+    assert [(r.metric, r.score) for r in found] == [("margen", 170), ("ventas", 34)]
