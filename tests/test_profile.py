@@ -33,3 +33,13 @@ def test_hints_are_looked_up_once_in_each_question(spark):
     alone = asked.crossJoin(columns).select(tagging.metric_score(F.col("qn"), F.col("cn"), F.lit(1.0)).alias("s"), "question_id", "name").collect()
     assert {(r.question_id, r.metric, r.score) for r in found} <= {(r.question_id, r.name, r.s) for r in alone}
     assert [(r.metric, r.score) for r in found] == [("margen", 170), ("ventas", 34)]
+
+
+def test_cells_are_not_sent_to_every_task(spark, capsys):
+    tokens = spark.createDataFrame([(1, "a", 3, "name"), (1, "a", 4, "x"), (2, "a", 3, "name")], "workbook_id long, sheet_name string, row_idx long, token string")
+    wanted = spark.createDataFrame([(1, "a", 0, "name")], "workbook_id long, sheet_name string, header_row long, token string")
+    met = grid.header_words(tokens, wanted)
+    assert [(r.header_row, r.row_idx) for r in met.collect()] == [(0, 3)]
+    capsys.readouterr()
+    met.explain()
+    assert "Broadcast" not in capsys.readouterr().out
