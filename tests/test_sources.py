@@ -129,3 +129,17 @@ def test_json_lines_are_written_compressed(spark, tmp_path):
     files = list((tmp_path / "out").glob("part-*"))
     assert [f.suffix for f in files] == [".gz"]
     assert gzip.decompress(files[0].read_bytes()).decode().splitlines() == ['{"id":1,"v":null,"t":"año"}', '{"id":2,"v":1.5,"t":null}']
+
+
+def test_texts_are_split_once_to_find_their_delimiter(spark, capsys):
+    from sondeo.sources import uploads as up
+
+    texts = spark.createDataFrame([(1, "a;b\n1;2\n"), (2, "")], "file_id long, text string").repartition(2)
+    found = up.delimiter_per_file(texts)
+    assert {r.file_id: r.delimiter for r in found.collect()} == {1: ";", 2: None}
+    capsys.readouterr()
+    texts.unionByName(texts)
+    found.explain("formatted")
+    generate = capsys.readouterr().out.split("\n\n")
+    after = [p for p in generate if " Generate" in p.split("\n")[0]]
+    assert after and all("split(text" not in p and "text#" not in p for p in after)
