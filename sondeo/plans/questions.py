@@ -71,7 +71,7 @@ def _table_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    p = prof.column_profile(revenue(spark, tables_dir))
+    p = prof.column_types(revenue(spark, tables_dir))
     return p.select("ordinal", "name", "role", "n_unique", "nonnull", "rows", normalize_text(F.col("name")).alias("cn"))
 
 
