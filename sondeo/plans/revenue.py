@@ -356,12 +356,12 @@ def column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def semantic_types(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Semantic type and role of every column."""
-    return prof.semantic_types(prof.column_profile(revenue(spark, tables_dir)))
+    return prof.semantic_types(prof.column_types(revenue(spark, tables_dir)))
 
 
 def table_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Size, missing cells and the columns of each role."""
-    return prof.table_profile(prof.column_profile(revenue(spark, tables_dir)))
+    return prof.table_profile(prof.column_types(revenue(spark, tables_dir)))
 
 
 def top_values(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -372,12 +372,12 @@ def top_values(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def missing_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Missing cells per column, worst first."""
-    return prof.missing_report(prof.column_profile(revenue(spark, tables_dir)))
+    return prof.missing_report(prof.column_types(revenue(spark, tables_dir)))
 
 
 def quality_warnings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Data-quality warnings of the profile."""
-    return prof.quality_warnings(prof.table_profile(prof.column_profile(revenue(spark, tables_dir))))
+    return prof.quality_warnings(prof.table_profile(prof.column_types(revenue(spark, tables_dir))))
 
 
 def column_map(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -399,7 +399,7 @@ def _top_labels(df: DataFrame, dim: str, n: int) -> DataFrame:
 def executive_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Size, missing cells, totals, top segments and last-period change."""
     df = revenue(spark, tables_dir)
-    table = prof.table_profile(prof.column_profile(df)).select("rows", "columns_count", "missing_pct")
+    table = prof.table_profile(prof.column_types(df)).select("rows", "columns_count", "missing_pct")
     k = stats.kpi(df, METRIC).select("total", "mean")
     top = _top_labels(df, "segmento", 8)
     tops = top.agg(
