@@ -137,19 +137,17 @@ def pearson(a: Column, b: Column) -> Column:
 
 def correlation_pairs(df: DataFrame, columns: list[str], top: int = 10) -> DataFrame:
     """Pearson r of every unordered pair of ``columns`` in one aggregation
-    pass; the ``top`` pairs by |r| (ties by names), rounded to 3 decimals."""
+    pass, grouped by pair, as one row with the sums of all pairs is slow; the ``top`` pairs by |r| (ties by names), rounded to 3 decimals."""
     pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i + 1:]]
     schema = "posicion int, metrica_a string, metrica_b string, correlacion double"
     if not pairs:
         return df.sparkSession.createDataFrame([], schema)
     base = df.select(*[clean_double(F.col(c)).alias(c) for c in columns])
-    row = base.agg(*[pearson(F.col(a), F.col(b)).alias(f"_r{i}") for i, (a, b) in enumerate(pairs)])
-    stacked = row.select(
-        F.explode(F.array(*[
-            F.struct(F.lit(a).alias("metrica_a"), F.lit(b).alias("metrica_b"), F.col(f"_r{i}").alias("r"))
-            for i, (a, b) in enumerate(pairs)
-        ])).alias("p")
-    ).select("p.*").where(F.col("r").isNotNull())
+    sides = F.explode(F.array(*[F.struct(F.lit(i).alias("pair"), F.col(a).alias("_x"), F.col(b).alias("_y")) for i, (a, b) in enumerate(pairs)]))
+    found = base.select(sides.alias("p")).select("p.*").where("_x IS NOT NULL AND _y IS NOT NULL").groupBy("pair").agg(
+        pearson(F.col("_x"), F.col("_y")).alias("r"))
+    names = F.array(*[F.struct(F.lit(a).alias("metrica_a"), F.lit(b).alias("metrica_b")) for a, b in pairs])
+    stacked = found.where("r IS NOT NULL").select(F.get(names, F.col("pair")).alias("p"), "r").select("p.*", "r")
     order = [F.abs(F.col("r")).desc(), F.col("metrica_a"), F.col("metrica_b")]
     top_rows = stacked.orderBy(*order).limit(top)
     return top_rows.select(

@@ -33,7 +33,7 @@ RANKING_INTENTS = ["ranking_desc", "groupby", "chart", "executive_recommendation
 def _roles(df: DataFrame) -> tuple[list[str], list[str]]:
     """Categorical and numeric column names (a per-column profile reaches
     the driver, never data rows)."""
-    rows = prof.column_profile(df).select("ordinal", "name", "role").collect()
+    rows = prof.column_types(df).select("ordinal", "name", "role").collect()
     rows = sorted(rows, key=lambda r: r["ordinal"])
     return [r["name"] for r in rows if r["role"] == "categorical"], [r["name"] for r in rows if r["role"] == "numeric"]
 
@@ -71,11 +71,11 @@ def metric_kpis(df: DataFrame, metrics: list[str]) -> DataFrame:
 
 
 def period_totals(df: DataFrame, metrics: list[str], date_col: str = "fecha") -> DataFrame:
-    """periodo, metric, v: every metric's total of every period."""
+    """periodo, metric, v: every metric's total of every period, from those of its days."""
     g = timeline.granularity_frame(df, date_col, "ingresos")
-    dated = df.where(F.col(date_col).isNotNull()).crossJoin(F.broadcast(g))
-    per = dated.groupBy(period_label(F.col(date_col), F.col("granularity")).alias("periodo")).agg(
-        *[F.sum(clean_double(F.col(m))).alias(m) for m in metrics])
+    days = df.where(F.col(date_col).isNotNull()).groupBy(F.to_date(date_col).alias("day")).agg(*[F.sum(clean_double(F.col(m))).alias(m) for m in metrics])
+    per = days.crossJoin(F.broadcast(g)).groupBy(period_label(F.col("day"), F.col("granularity")).alias("periodo")).agg(
+        *[F.sum(m).alias(m) for m in metrics])
     return per.select("periodo", F.explode(F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).alias("v")) for m in metrics])).alias("x")).select(
         "periodo", "x.metric", "x.v").where(F.col("v").isNotNull())
 

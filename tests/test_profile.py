@@ -7,7 +7,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from sondeo.operators import profile, tagging
+from sondeo.operators import profile, stats, tagging
 from sondeo.sources import grid
 
 
@@ -43,3 +43,25 @@ def test_cells_are_not_sent_to_every_task(spark, capsys):
     capsys.readouterr()
     met.explain()
     assert "Broadcast" not in capsys.readouterr().out
+
+
+def test_types_need_no_different_numbers(spark, capsys):
+    rows = spark.createDataFrame([(1, 1.5, True, "a"), (2, float("nan"), None, "b"), (None, 1.5, True, "c")], "n long, x double, yes boolean, word string")
+    same = ["ordinal", "name", "semantic_type", "role", "missing", "missing_pct", "nonnull", "rows", "avg_len"]
+    full, types = profile.column_profile(rows), profile.column_types(rows)
+    assert sorted(types.select(*same).collect()) == sorted(full.select(*same).collect())
+    assert {r.name: r.n_unique for r in types.collect()} == {"n": None, "x": None, "yes": 1, "word": 3}
+    counted = profile.column_types(rows, numbers=True)
+    assert sorted(counted.select("name", "n_unique").collect()) == sorted(full.select("name", "n_unique").collect())
+    capsys.readouterr()
+    types.explain()
+    assert "xxhash64" not in capsys.readouterr().out
+
+
+def test_correlations_add_up_one_pair_at_a_time(spark, capsys):
+    rows = spark.createDataFrame([(1.0, 2.0, 5.0), (2.0, 4.0, None), (3.0, 6.0, 1.0), (4.0, float("nan"), 0.0)], "a double, b double, c double")
+    found = stats.correlation_pairs(rows, ["a", "b", "c"])
+    assert [(r.metrica_a, r.metrica_b, r.correlacion) for r in found.collect()] == [("a", "b", 1.0), ("b", "c", -1.0), ("a", "c", -0.982)]
+    capsys.readouterr()
+    found.explain()
+    assert len(re.findall("partial_covar_pop", capsys.readouterr().out)) == 1
