@@ -34,7 +34,7 @@ def analysis_report_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = new_output_dir(spark, "analysis_report_export")
     answers = _answer_sets(materialize(chat.chat_question_answers(spark, tables_dir)))
     rev = rplans.revenue(spark, tables_dir)
-    cp = materialize(prof.column_profile(rev))
+    cp = materialize(prof.column_types(rev, numbers=True))
     table = prof.table_profile(cp)
     columns = cp.agg(F.array_sort(F.collect_list(F.struct("ordinal", "name", "semantic_type", "role", "missing", "missing_pct", "n_unique"))).alias("columns"))
     rev_doc = table.crossJoin(columns).crossJoin(answers.where(F.col("file_id").isNull()).select("answers")).select(
