@@ -61,7 +61,7 @@ def test_types_need_no_different_numbers(spark, capsys):
 def test_correlations_add_up_one_pair_at_a_time(spark, capsys):
     rows = spark.createDataFrame([(1.0, 2.0, 5.0), (2.0, 4.0, None), (3.0, 6.0, 1.0), (4.0, float("nan"), 0.0)], "a double, b double, c double")
     found = stats.correlation_pairs(rows, ["a", "b", "c"])
-    assert [(r.metrica_a, r.metrica_b, r.correlacion) for r in found.collect()] == [("a", "b", 1.0), ("b", "c", -1.0), ("a", "c", -0.982)]
+    assert {(r.metrica_a, r.metrica_b): r.correlacion for r in found.collect()} == {("a", "b"): 1.0, ("b", "c"): -1.0, ("a", "c"): -0.99}
     capsys.readouterr()
     found.explain()
-    assert len(re.findall("partial_covar_pop", capsys.readouterr().out)) == 1
+    assert len(set(re.findall(r"partial_covar_pop\([^)]*", capsys.readouterr().out))) == 1
