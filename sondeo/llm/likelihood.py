@@ -29,6 +29,7 @@ DEPTH = 24  # size of a word's vector
 STEP = 768  # words of the first training steps; later ones grow with what was learned
 BATCH = 8192  # words scored at a time, and of the largest training steps
 STRIDE = np.float32(0.3)  # most that a weight moves in one step
+CALM = 60  # scores up to this size, of either sign, have exponentials and sums of them that a float holds
 EDGE = 0  # id outside the text; words begin at 1
 # For each place of the window, the words of a piece that have a neighbour there, and those neighbours.
 NEIGHBOURS = [(slice(k, None), slice(None, -k)) for k in range(WIDTH, 0, -1)] + [(slice(None, -k), slice(k, None)) for k in range(1, WIDTH + 1)]
@@ -36,7 +37,7 @@ NEIGHBOURS = [(slice(k, None), slice(None, -k)) for k in range(WIDTH, 0, -1)] +
 
 @dataclass
 class WindowNetwork:
-    """Word vectors for each place of the window, and the two output layers.
+    """Word vectors for each place of the window, and the two output layers, whose last column is the bias.
 
     Words lie in classes of neighbouring ids.  A word costs a score for each
     class and for each word of its own class; that is least, on average, if the
@@ -47,10 +48,8 @@ class WindowNetwork:
     bounds: np.ndarray  # first word of each class, and the number of words
     inputs: np.ndarray  # 1 + words, DEPTH
     places: np.ndarray  # 2 * WIDTH, DEPTH: how much each place counts
-    classes: np.ndarray  # classes, DEPTH
-    members: np.ndarray  # words, DEPTH
-    class_biases: np.ndarray
-    member_biases: np.ndarray
+    classes: np.ndarray  # classes, DEPTH + 1
+    members: np.ndarray  # words, DEPTH + 1
 
     @classmethod
     def new(cls, frequencies: np.ndarray) -> WindowNetwork:
@@ -59,22 +58,30 @@ class WindowNetwork:
         _, bounds = np.unique(np.floor(np.cumsum(np.sqrt(share)) - np.sqrt(share) / 2), return_index=True)
         random = np.random.default_rng(5)
         draw = lambda rows: random.normal(0, 0.1, (rows, DEPTH)).astype(np.float32)
-        return cls(np.append(bounds, len(share)), draw(1 + len(share)), np.ones((2 * WIDTH, DEPTH), np.float32), draw(len(bounds)),
-                   draw(len(share)), np.log(np.add.reduceat(share, bounds)).astype(np.float32), np.log(share).astype(np.float32))
+        layer = lambda shares: np.column_stack([draw(len(shares)), np.log(shares).astype(np.float32)])
+        return cls(np.append(bounds, len(share)), draw(1 + len(share)), np.ones((2 * WIDTH, DEPTH), np.float32),
+                   layer(np.add.reduceat(share, bounds)), layer(share))
 
     def parameters(self) -> list[np.ndarray]:
-        return [self.inputs, self.places, self.classes, self.members, self.class_biases, self.member_biases]
+        return [self.inputs, self.places, self.classes, self.members]
 
-    def _hidden(self, vectors: np.ndarray) -> np.ndarray:
-        hidden = np.zeros_like(vectors)
+    def _hidden(self, vectors: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """What the words around each of the places ``at`` say, and a last column of ones for the biases."""
+        summed = np.zeros_like(vectors)
         for place, (word, near) in zip(self.places, NEIGHBOURS):
-            hidden[word] += vectors[near] * place
-        return np.tanh(hidden)
+            summed[word] += vectors[near] * place
+        hidden = np.ones((len(at), DEPTH + 1), np.float32)
+        np.tanh(summed.take(at, 0), out=hidden[:, :DEPTH])
+        return hidden
+
+    def _calm(self) -> bool:
+        """Whether no score can pass ``CALM``, as no hidden value passes one."""
+        return all(np.abs(layer).sum(1).max() <= CALM for layer in (self.classes, self.members))
 
     def _by_class(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[tuple[slice, slice]]]:
         """Places of the predicted words in order of their classes, the words, their classes, and for each class its words' and its own slice."""
         at = WIDTH + np.flatnonzero(ids[WIDTH:-WIDTH] != EDGE)
-        group = np.searchsorted(self.bounds, ids[at] - 1, "right") - 1
+        group = np.repeat(np.arange(len(self.bounds) - 1, dtype=np.uint16), np.diff(self.bounds))[ids[at] - 1]
         order, starts = _runs(group)
         at, group = at[order], group[order]
         found = group[starts]
@@ -85,10 +92,10 @@ class WindowNetwork:
     def log_probabilities(self, ids: np.ndarray) -> np.ndarray:
         """Log-probability of each word of a piece of :func:`pieces` given the words around it."""
         at, words, group, classes = self._by_class(ids)
-        hidden = self._hidden(self.inputs[ids])[at]
-        found = _log_share(_scores(hidden, self.classes, self.class_biases), group)
+        hidden, calm = self._hidden(self.inputs.take(ids, 0), at), self._calm()
+        found = _log_share(_scores(hidden, self.classes, calm), group)
         for part, own in classes:
-            found[part] += _log_share(_scores(hidden[part], self.members[own], self.member_biases[own]), words[part] - own.start)
+            found[part] += _log_share(_scores(hidden[part], self.members[own], calm), words[part] - own.start)
         return found[np.argsort(at)]
 
     def text_scores(self, texts: Iterable[np.ndarray]) -> Iterator[float]:
@@ -111,31 +118,38 @@ class WindowNetwork:
     def learn(self, ids: np.ndarray, rate: float) -> int:
         """One step of gradient ascent on the log-probabilities of a piece's words; returns their number."""
         at, words, group, classes = self._by_class(ids)
-        vectors = self.inputs[ids]
-        hidden = self._hidden(vectors)[at]
+        vectors = self.inputs.take(ids, 0)
+        hidden, calm = self._hidden(vectors, at), self._calm()
         step = np.float32(rate / max(STEP, len(words)))
-        wrong = _missing(_scores(hidden, self.classes, self.class_biases), group)
-        back = wrong.T @ self.classes
-        self.classes += _limited(step * (wrong @ hidden))
-        self.class_biases += step * wrong.sum(1)
+        back = _moved(self.classes, hidden, group, step, calm)
         for part, own in classes:
-            wrong = _missing(_scores(hidden[part], self.members[own], self.member_biases[own]), words[part] - own.start)
-            back[part] += wrong.T @ self.members[own]
-            self.members[own] += _limited(step * (wrong @ hidden[part]))
-            self.member_biases[own] += step * wrong.sum(1)
+            back[part] += _moved(self.members[own], hidden[part], words[part] - own.start, step, calm)
+        hidden = hidden[:, :DEPTH]
         pull, moved = np.zeros_like(vectors), np.zeros_like(vectors)
         pull[at] = back * step * (1 - hidden * hidden)
         for place, (word, near) in zip(self.places, NEIGHBOURS):
             moved[near] += pull[word] * place
             place += np.einsum("nd,nd->d", pull[word], vectors[near])
         order, starts = _runs(ids)
-        self.inputs[ids[order[starts]]] += _limited(np.add.reduceat(moved[order], starts))
+        self.inputs[ids[order[starts]]] += _limited(np.add.reduceat(moved.take(order, 0), starts))
         return len(words)
 
 
+def _moved(layer: np.ndarray, hidden: np.ndarray, right: np.ndarray, step: np.float32, calm: bool) -> np.ndarray:
+    """Move an output layer one step towards the right answers; returns what each word asks of its hidden values."""
+    wrong = _missing(_scores(hidden, layer, calm), right)
+    back = wrong.T @ layer[:, :DEPTH]
+    change = wrong @ hidden
+    change *= step
+    biases = change[:, DEPTH].copy()  # these move freely
+    layer += _limited(change)
+    layer[:, DEPTH] += biases - change[:, DEPTH]
+    return back
+
+
 def _limited(change: np.ndarray) -> np.ndarray:
     """At most ``STRIDE`` for each number, so that words that fill a small corpus don't overshoot."""
-    return np.clip(change, -STRIDE, STRIDE, out=change)
+    return np.minimum(np.maximum(change, -STRIDE, out=change), STRIDE, out=change)
 
 
 def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -145,11 +159,11 @@ def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order, np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]])[:len(values)])
 
 
-def _scores(hidden: np.ndarray, layer: np.ndarray, biases: np.ndarray) -> np.ndarray:
-    """One column of scores for each word, less its largest; sums over columns are the fast ones."""
+def _scores(hidden: np.ndarray, layer: np.ndarray, calm: bool) -> np.ndarray:
+    """One column of scores for each word, less its largest unless all are ``calm``; sums over columns are the fast ones."""
     scores = layer @ hidden.T
-    scores += biases[:, None]
-    scores -= scores.max(0)
+    if not calm:
+        scores -= scores.max(0)
     return scores
 
 

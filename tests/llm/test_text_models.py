@@ -110,6 +110,16 @@ def test_probabilities_of_all_words_at_a_place_add_up_to_one():
         assert abs(total - 1) < 1e-5
 
 
+def test_log_probabilities_stay_finite_under_very_large_weights():
+    network = likelihood.WindowNetwork.new(np.array([900, 400, 400, 90, 20, 9, 1, 1, 0, 0, 0, 7]))
+    text = likelihood.joined([np.array([1, 5, 2, 12, 3, 3, 1], np.uint16)])
+    for layer in (network.classes, network.members):
+        layer *= 5000
+    assert np.isfinite(network.log_probabilities(text)).all()
+    network.learn(text, 5.0)
+    assert all(np.isfinite(p).all() for p in network.parameters())
+
+
 def test_samples_stay_bounded_for_any_number_of_rows(spark):
     rows = spark.range(40_000).selectExpr("id AS doc_id", "CAST(id % 4 = 0 AS int) AS label")
     counts = {r.label: r["count"] for r in bounded_sample(rows, "label", 500).groupBy("label").count().collect()}
